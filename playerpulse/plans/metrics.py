@@ -75,23 +75,16 @@ def attach_country(active: DataFrame, registers: DataFrame) -> DataFrame:
     return joined.withColumn("country_code", fill_unknown_country("country_code"))
 
 
-def active_users(
-    logins: DataFrame,
-    registers: DataFrame,
-    first: DateLike,
-    last: DateLike,
-    by_day: bool,
-) -> DataFrame:
-    """Distinct active users per env, game, country, OS (and day) in a period.
+def count_active(period_logins: DataFrame, registers: DataFrame, by_day: bool) -> DataFrame:
+    """Distinct active users per env, game, country, OS (and day) of the given logins.
 
     Returns the group keys, ``login_date`` when ``by_day``, and ``login_count``.
     """
-    period = within_days(logins, first, last)
     cols = ["env_code", "game_id", "os_code", "uid"]
     if by_day:
-        period = period.withColumn("login_date", event_date("created_dt"))
+        period_logins = period_logins.withColumn("login_date", event_date("created_dt"))
         cols.append("login_date")
-    active = period.select(*cols).distinct()
+    active = period_logins.select(*cols).distinct()
     keys = ["env_code", "game_id"] + (["login_date"] if by_day else []) + ["country_code", "os_code"]
     return (
         attach_country(active, registers)
@@ -100,6 +93,23 @@ def active_users(
     )
 
 
+def active_users(
+    logins: DataFrame,
+    registers: DataFrame,
+    first: DateLike,
+    last: DateLike,
+    by_day: bool,
+) -> DataFrame:
+    """Distinct active users per env, game, country, OS (and day) in a period."""
+    return count_active(within_days(logins, first, last), registers, by_day)
+
+
+def dau_every_day(logins: DataFrame, registers: DataFrame) -> DataFrame:
+    """DAU rows for every date that has a dated login among ``logins``."""
+    dated = logins.where(F.col("created_dt").isNotNull())
+    return count_active(dated, registers, by_day=True).select(*DAU_KEYS, "login_count")
+
+
 def dau(logins: DataFrame, registers: DataFrame, run_date: DateLike) -> DataFrame:
     """Daily active users for the day before ``run_date``."""
     day = previous_day(run_date)
@@ -258,6 +268,8 @@ __all__ = [
     "RETENTION_KEYS",
     "active_users",
     "attach_country",
+    "count_active",
+    "dau_every_day",
     "date_col",
     "dau",
     "mau",
@@ -268,3 +280,13 @@ __all__ = [
     "retention",
     "wau",
 ]
+
+DAU_EVERY_DAY_SQL = """
+SELECT l.env_code, l.game_id, CAST(l.created_dt AS DATE) AS login_date,
+       COALESCE(r.country_code, 'XX') AS country_code, l.os_code,
+       COUNT(DISTINCT l.uid) AS login_count
+FROM log_login l
+LEFT JOIN log_register r ON l.uid = r.uid AND l.env_code = r.env_code AND l.game_id = r.game_id
+WHERE l.created_dt IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5
+"""
