@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playerpulse.plans import activity, quality, users
+from playerpulse.plans import activity, approx, churn, forecast, quality, users
 from playerpulse.schemas import LOGIN_SCHEMA
 from playerpulse.session import run_folder
 from playerpulse.sinks.tables import read_back
@@ -140,3 +140,38 @@ def dedupe_login_log(spark: SparkSession, tables_dir: str, target: str | None =
 def late_login_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per login day, dated rows and rows that arrived late."""
     return quality.late_rows_per_day(read_logins(spark, tables_dir))
+
+
+def approx_dau(spark: SparkSession, tables_dir: str, run_date: str = "2024-01-21") -> DataFrame:
+    """Estimated DAU per environment, game, country and platform."""
+    return approx.approx_dau(read_logins(spark, tables_dir), read_registers(spark, tables_dir), run_date)
+
+
+def approx_wau(spark: SparkSession, tables_dir: str, run_date: str = "2024-01-21") -> DataFrame:
+    """Estimated trailing-week active users from daily sketches."""
+    return approx.approx_wau(read_logins(spark, tables_dir), read_registers(spark, tables_dir), run_date)
+
+
+def approx_mau(spark: SparkSession, tables_dir: str, run_date: str = "2024-02-01") -> DataFrame:
+    """Estimated previous-month active users from daily sketches."""
+    return approx.approx_mau(read_logins(spark, tables_dir), read_registers(spark, tables_dir), run_date)
+
+
+def approx_rolling_7day_active(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated trailing seven-day active users per game and day."""
+    return approx.approx_rolling_active(read_logins(spark, tables_dir), 7)
+
+
+def approx_logins_per_user_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median and p90 of login rows per user, per game and month."""
+    return approx.approx_logins_per_user_quantiles(read_logins(spark, tables_dir))
+
+
+def churn_propensity(spark: SparkSession, tables_dir: str, cutoff: str = "2024-02-15") -> DataFrame:
+    """Churn score of every user active in the two weeks up to ``cutoff``."""
+    return churn.churn_propensity(read_logins(spark, tables_dir), read_registers(spark, tables_dir), cutoff)
+
+
+def dau_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-game DAU forecast for the four weeks after the log ends."""
+    return forecast.dau_forecast(read_logins(spark, tables_dir))
