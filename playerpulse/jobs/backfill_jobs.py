@@ -2,7 +2,8 @@
 
 The requested dates come from ``run_requests``; a repeated request is one
 run and a null run date is skipped. Results carry a ``run_date`` column
-and are appended to the metric's table, partitioned by run date.
+and are appended to the metric's table as they are (the table is small:
+one row per group and run date).
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def run_backfill(
     runs = requested_run_dates(read_run_requests(spark, tables_dir), metric)
     result = backfill(metric, read_logins(spark, tables_dir), read_registers(spark, tables_dir), runs)
     result = result.persist()
-    write_unless_empty(result, target, partition_by=["run_date"])
+    write_unless_empty(result, target)
     return result
 
 

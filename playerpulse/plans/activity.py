@@ -6,14 +6,9 @@ distinct-user question: a heavy user's thousands of rows on a day become
 one row in the map-side partial aggregate, so no later shuffle sees them.
 
 Rolling distinct counts (users active in the ``w`` days ending on ``d``)
-are computed without copying each active day into ``w`` windows. A user
-active on day ``a`` is counted for window ends ``a .. a + w - 1``; a
-user's active days are merged into maximal covered intervals (a window
-function over that user's days), each interval adds ``+1`` at its start
-and ``-1`` after its end, and a running sum over the calendar gives the
-count for every day. The work is linear in the active set for any ``w``,
-and the only ordered windows are per user and per game over the calendar
-(a few hundred rows).
+come from ``operators.windows.trailing_distinct_counts``: covered
+intervals per user and a running sum per game over the calendar, linear
+in the active set for any ``w``.
 """
 
 from __future__ import annotations
@@ -25,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerpulse.functions.dates import DateLike, date_col, event_date, to_date_value, within_days
+from playerpulse.operators.windows import trailing_distinct_counts
 
 SPAN_START = "2023-10-01"
 SPAN_END = "2024-03-31"
@@ -86,42 +82,8 @@ def rolling_active(
     w = int(window_days)
     first_d, last_d = to_date_value(first), to_date_value(last)
     active = daily_active(within_days(logins, first_d - dt.timedelta(days=w - 1), last_d))
-    by_user = Window.partitionBy("game_id", "uid").orderBy("activity_date")
-    gap = F.datediff("activity_date", F.lag("activity_date").over(by_user))
-    runs = active.withColumn("new_run", F.when(gap.isNull() | (gap > w), 1).otherwise(0))
-    runs = runs.withColumn("run_id", F.sum("new_run").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
-    intervals = runs.groupBy("game_id", "uid", "run_id").agg(
-        F.min("activity_date").alias("cover_start"),
-        F.date_add(F.max("activity_date"), w).alias("cover_stop"),
-    )
-    is_user = F.when(F.col("uid").isNotNull(), 1).otherwise(0)
-    before = F.lit(first_d - dt.timedelta(days=1))
-    deltas = intervals.select(
-        "game_id",
-        F.explode(
-            F.array(
-                F.struct(F.greatest("cover_start", before).alias("day"), is_user.alias("u"), F.lit(1).alias("p")),
-                F.struct(F.greatest("cover_stop", before).alias("day"), (-is_user).alias("u"), F.lit(-1).alias("p")),
-            )
-        ).alias("e"),
-    ).select("game_id", "e.day", "e.u", "e.p")
-    games = active.select("game_id").distinct()
-    grid = _game_calendar(games, first_d, last_d, "day").withColumns({"u": F.lit(0), "p": F.lit(0)})
-    per_day = (
-        deltas.where(F.col("day") <= F.lit(last_d))
-        .unionByName(grid)
-        .groupBy("game_id", "day")
-        .agg(F.sum("u").alias("u"), F.sum("p").alias("p"))
-    )
-    calendar = Window.partitionBy("game_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    counted = per_day.select(
-        "game_id",
-        F.col("day").alias("activity_date"),
-        F.sum("u").over(calendar).alias("active_users"),
-        F.sum("p").over(calendar).alias("present"),
-    )
-    return counted.where((F.col("present") > 0) & (F.col("activity_date") >= F.lit(first_d))).select(
-        "game_id", "activity_date", F.col("active_users").cast("long").alias("active_users")
+    return trailing_distinct_counts(
+        active, ["game_id"], "uid", "activity_date", w, first_d, last_d, out="active_users"
     )
 
 

@@ -72,7 +72,14 @@ def dau_backfill(logins: DataFrame, registers: DataFrame, run_dates: DataFrame)
 
 
 def wau_backfill(logins: DataFrame, registers: DataFrame, run_dates: DataFrame) -> DataFrame:
-    """Trailing-week active users for every run date in ``run_dates``."""
+    """Trailing-week active users for every run date in ``run_dates``.
+
+    The country is attached once per active user-day, then each user-day
+    is copied to the (at most seven) requested run dates whose week holds
+    it and deduplicated per run date. The copy factor is fixed at seven;
+    the groups here (environment, game, country, platform) are too fine
+    for a per-group calendar (``operators.windows``) to be smaller.
+    """
     runs = run_dates.select("run_date").distinct()
     span = _span(runs.select(F.date_sub("run_date", 7).alias("a"), F.date_sub("run_date", 1).alias("b")), "a", "b")
     period = logins if span is None else within_days(logins, *span)
@@ -80,23 +87,19 @@ def wau_backfill(logins: DataFrame, registers: DataFrame, run_dates: DataFrame)
         "env_code", "game_id", "os_code", "uid", event_date("created_dt").alias("d")
     ).distinct()
     weekly = (
-        daily.select(
-            "env_code", "game_id", "os_code", "uid",
+        attach_country(daily, registers)
+        .select(
+            "env_code", "game_id", "country_code", "os_code", "uid",
             F.explode(F.sequence(F.date_add("d", 1), F.date_add("d", 7))).alias("run_date"),
         )
         .join(broadcast_if_small(runs), "run_date", "left_semi")
         .distinct()
     )
-    counted = (
-        attach_country(weekly, registers)
-        .groupBy("run_date", "env_code", "game_id", "country_code", "os_code")
-        .agg(F.count("uid").alias("login_count"))
+    counted = weekly.groupBy("run_date", "env_code", "game_id", "country_code", "os_code").agg(
+        F.count("uid").alias("login_count")
     )
     result = counted.withColumns(
-        {
-            "login_start_date": F.date_sub("run_date", 7),
-            "login_end_date": F.date_sub("run_date", 1),
-        }
+        {"login_start_date": F.date_sub("run_date", 7), "login_end_date": F.date_sub("run_date", 1)}
     ).select("run_date", *PERIOD_KEYS, "login_count")
     return _empty_like(result) if span is None else result
 

@@ -10,7 +10,10 @@ Three ways to write, matching how a metric table is kept:
   that period and leaves every other one alone.
 
 Results are small (one row per group) and are persisted while they are
-checked, counted and written, so the plan behind them runs once.
+checked, counted and written, so the plan behind them runs once. Before a
+partitioned write the rows are clustered by the partition columns, so each
+period is written as one file by one task rather than as a small file from
+every task.
 """
 
 from __future__ import annotations
@@ -25,16 +28,17 @@ from pyspark.sql.types import StructType
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append ``df`` to the Parquet table at ``path``."""
-    writer = df.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite the partitions of ``path`` that ``df`` has rows for, only those."""
     (
-        df.write.mode("overwrite")
+        df.repartition(*partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
