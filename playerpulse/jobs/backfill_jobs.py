@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse.plans.backfill import backfill, requested_run_dates
-from playerpulse.session import run_folder
+from playerpulse.session import materialize, run_folder
 from playerpulse.sinks.tables import write_unless_empty
 from playerpulse.sources.tables import read_logins, read_registers, read_run_requests
 
@@ -23,8 +23,8 @@ def run_backfill(
     target = target or f"{run_folder(spark, metric + '-backfill')}/{metric}"
     runs = requested_run_dates(read_run_requests(spark, tables_dir), metric)
     result = backfill(metric, read_logins(spark, tables_dir), read_registers(spark, tables_dir), runs)
-    result = result.persist()
-    write_unless_empty(result, target)
+    result = materialize(result)
+    write_unless_empty(result, target, materialized=True)
     return result
 
 

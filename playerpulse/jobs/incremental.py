@@ -25,7 +25,6 @@ import datetime as dt
 import logging
 from collections import defaultdict
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
@@ -36,7 +35,7 @@ from playerpulse.plans.backfill import backfill
 from playerpulse.plans.metrics import DAU_EVERY_DAY_SQL, METRIC_NAMES, dau_every_day
 from playerpulse.functions.dates import event_date
 from playerpulse.schemas import DAU_SCHEMA
-from playerpulse.session import run_folder
+from playerpulse.session import materialize, run_folder
 from playerpulse.sinks.tables import append, read_back, write_unless_empty
 from playerpulse.sources.tables import read_logins, read_registers, read_run_requests
 
@@ -91,8 +90,10 @@ def run_requested_units(
             if max_steps is not None and steps >= max_steps:
                 return read_back(spark, ledger, RUN_REPORT_SCHEMA)
             chunk = spark.createDataFrame([(d,) for d in dates[i : i + chunk_size]], "run_date date")
-            result = backfill(metric, logins, registers, chunk).persist(StorageLevel.MEMORY_AND_DISK)
-            write_unless_empty(result, f"{root}/{metric}", partition_by=["run_date"], replace=True)
+            result = materialize(backfill(metric, logins, registers, chunk))
+            write_unless_empty(
+                result, f"{root}/{metric}", partition_by=["run_date"], replace=True, materialized=True
+            )
             counts = result.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows_written"))
             finished = chunk.join(counts, "run_date", "left").select(
                 F.lit(metric).alias("metric"),
@@ -100,7 +101,6 @@ def run_requested_units(
                 F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written"),
             )
             append(finished, ledger)
-            result.unpersist()
             steps += 1
     return read_back(spark, ledger, RUN_REPORT_SCHEMA)
 

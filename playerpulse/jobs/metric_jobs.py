@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -23,7 +22,7 @@ from playerpulse.functions.dates import DateLike, to_date_value
 from playerpulse.operators.projections import drop_null_fields
 from playerpulse.plans.metrics import METRIC_NAMES, metric_frame
 from playerpulse.schemas import METRIC_SCHEMAS
-from playerpulse.session import run_folder
+from playerpulse.session import materialize, run_folder
 from playerpulse.sinks.tables import write_unless_empty
 from playerpulse.sources.tables import read_logins, read_registers
 
@@ -50,15 +49,15 @@ def compute_and_write(
 ) -> tuple[DataFrame, int]:
     """Compute metric ``name`` for ``run_date`` and append it to ``target``.
 
-    Returns the persisted result (the caller may unpersist it) and the
-    number of rows written, 0 when the result was empty and nothing was
+    Returns the result, computed once into the checkpoint folder, and the
+    number of rows written: 0 when the result was empty and nothing was
     written.
     """
     result = metric_frame(name, logins, registers, run_date)
     if name == "retention":
         result = drop_null_fields(result)
-    result = result.persist(StorageLevel.MEMORY_AND_DISK)
-    n = write_unless_empty(result, target)
+    result = materialize(result)
+    n = write_unless_empty(result, target, materialized=True)
     log.info("%s run_date=%s rows_written=%d target=%s", name, run_date, n, target)
     return result, n
 
@@ -119,8 +118,7 @@ def daily_metrics_run(
     logins, registers = read_logins(spark, tables_dir), read_registers(spark, tables_dir)
     report = []
     for name in METRIC_NAMES:
-        result, n = compute_and_write(name, logins, registers, run_date, f"{root}/{name}")
-        result.unpersist()
+        _, n = compute_and_write(name, logins, registers, run_date, f"{root}/{name}")
         report.append((name, to_date_value(run_date), n))
     return spark.createDataFrame(report, RUN_REPORT_SCHEMA)
 

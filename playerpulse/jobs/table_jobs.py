@@ -28,8 +28,7 @@ def append_runs(
     """Append the DAU result of each run date, in order, to ``target``."""
     logins, registers = read_logins(spark, tables_dir), read_registers(spark, tables_dir)
     for run_date in run_dates:
-        result, _ = compute_and_write("dau", logins, registers, run_date, target)
-        result.unpersist()
+        compute_and_write("dau", logins, registers, run_date, target)
     return read_back(spark, target, DAU_SCHEMA)
 
 

@@ -12,26 +12,39 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder, as the session names it."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors"
-        )
-    root = tempfile.mkdtemp(prefix="playerpulse-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    """The cluster-wide checkpoint folder, as the session names it.
+
+    Also makes it the SparkContext's checkpoint folder when only the
+    configuration names it, so ``DataFrame.checkpoint`` writes there.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="playerpulse-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return (root or sc.getCheckpointDir()).rstrip("/")
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/playerpulse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder; read it from there.
+
+    Used for small results that are counted, previewed and written: the
+    plan behind them runs once, the copy survives the loss of an executor,
+    and unlike a cached plan its partitions are sized by adaptive
+    execution.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

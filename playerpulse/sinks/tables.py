@@ -9,8 +9,9 @@ Three ways to write, matching how a metric table is kept:
   result (dynamic partition overwrite), so rerunning a period replaces
   that period and leaves every other one alone.
 
-Results are small (one row per group) and are persisted while they are
-checked, counted and written, so the plan behind them runs once. Before a
+Results are small (one row per group) and are checkpointed to the shared
+checkpoint folder before they are checked, counted and written, so the
+plan behind them runs once and survives the loss of an executor. Before a
 partitioned write the rows are clustered by the partition columns, so each
 period is written as one file by one task rather than as a small file from
 every task.
@@ -20,11 +21,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playerpulse.session import materialize
+
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append ``df`` to the Parquet table at ``path``."""
@@ -50,25 +52,22 @@ def write_unless_empty(
     path: str,
     partition_by: Sequence[str] = (),
     replace: bool = False,
+    materialized: bool = False,
 ) -> int:
     """Write ``df`` unless it is empty; returns the number of rows written.
 
     With ``replace`` the partitions in ``df`` are replaced, else rows are
-    appended. An empty result writes nothing at all.
+    appended. An empty result writes nothing at all. Unless the caller
+    says ``df`` is ``materialized`` already, it is checkpointed first.
     """
-    owned = not df.is_cached
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK) if owned else df
-    try:
-        n = kept.count()
-        if n:
-            if replace:
-                replace_partitions(kept, path, partition_by)
-            else:
-                append(kept, path, partition_by)
-        return n
-    finally:
-        if owned:
-            kept.unpersist()
+    kept = df if materialized else materialize(df)
+    n = kept.count()
+    if n:
+        if replace:
+            replace_partitions(kept, path, partition_by)
+        else:
+            append(kept, path, partition_by)
+    return n
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
