@@ -10,12 +10,13 @@ Here the work stays linear in the active set for any ``w``:
    coverages touch (gap <= ``w``) merge into one covered interval.
 2. Each interval adds ``+1`` at its first covered end and ``-1`` after
    its last.
-3. Per group, a running sum of the deltas over the calendar gives the
-   number of users covering each day.
+3. Per group, a running sum of the deltas over its change days gives the
+   number of users covering each day; each constant stretch between
+   changes is expanded to its days.
 
 The ordered windows are per (group, user) -- one user's active days --
-and per group over the calendar -- one row per day -- so no task holds an
-unbounded set. A second delta stream counts rows of any user, null
+and per group over its change days -- at most one row per day -- so no
+task holds an unbounded set. A second delta stream counts rows of any user, null
 included, so a window that has rows but no known user still appears with
 a count of 0.
 """
@@ -66,22 +67,44 @@ def trailing_distinct_counts(
             )
         ).alias("_e"),
     ).select(*keys, f"_e.{day}", "_e._u", "_e._p")
-    grid = (
-        active.select(*keys)
-        .distinct()
-        .select(*keys, F.explode(F.sequence(F.lit(first), F.lit(last))).alias(day))
-        .withColumns({"_u": F.lit(0), "_p": F.lit(0)})
-    )
     per_day = (
         deltas.where(F.col(day) <= F.lit(last))
-        .unionByName(grid)
         .groupBy(*keys, day)
         .agg(F.sum("_u").alias("_u"), F.sum("_p").alias("_p"))
     )
-    calendar = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
-    counted = per_day.select(
-        *keys, day, F.sum("_u").over(calendar).alias(out), F.sum("_p").over(calendar).alias("_present")
+    return expand_running_totals(per_day, keys, day, {"_u": out, "_p": "_present"}, first, last).where(
+        F.col("_present") > 0
+    ).select(*keys, day, F.col(out).cast("long").alias(out))
+
+
+def expand_running_totals(
+    changes: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    totals: dict[str, str],
+    first: dt.date,
+    last: dt.date,
+) -> DataFrame:
+    """Running sums of per-day changes, one row per day of ``[first, last]``.
+
+    ``changes`` has a row only on days where something changes (columns
+    ``totals`` keys); the running sums are taken on those rows (a window
+    per group over its change days) and each constant stretch up to the
+    next change is expanded to its days with ``explode(sequence)`` --
+    no calendar grid is joined in and nothing is scanned twice. Days
+    before a group's first change are not emitted.
+    """
+    keys = list(keys)
+    order = Window.partitionBy(*keys).orderBy(day)
+    running = order.rowsBetween(Window.unboundedPreceding, 0)
+    stretches = changes.select(
+        *keys,
+        day,
+        *[F.sum(c).over(running).alias(name) for c, name in totals.items()],
+        F.lead(day).over(order).alias("_next"),
     )
-    return counted.where((F.col("_present") > 0) & (F.col(day) >= F.lit(first))).select(
-        *keys, day, F.col(out).cast("long").alias(out)
+    lo = F.greatest(F.col(day), F.lit(first))
+    hi = F.least(F.date_sub(F.coalesce("_next", F.lit(last + dt.timedelta(days=1))), 1), F.lit(last))
+    return stretches.where(lo <= hi).select(
+        *keys, F.explode(F.sequence(lo, hi)).alias(day), *totals.values()
     )

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerpulse.functions.dates import DateLike, date_col, event_date, to_date_value, within_days
-from playerpulse.operators.windows import trailing_distinct_counts
+from playerpulse.operators.windows import expand_running_totals, trailing_distinct_counts
 
 SPAN_START = "2023-10-01"
 SPAN_END = "2024-03-31"
@@ -62,11 +62,6 @@ def calendar_days(first: DateLike, last: DateLike) -> Column:
     return F.sequence(date_col(first), date_col(last))
 
 
-def _game_calendar(games: DataFrame, first: DateLike, last: DateLike, name: str) -> DataFrame:
-    """One row per game and day of the span (games are few; days are bounded)."""
-    return games.select("game_id", F.explode(calendar_days(first, last)).alias(name))
-
-
 def rolling_active(
     logins: DataFrame,
     window_days: int,
@@ -262,7 +257,8 @@ def cumulative_registered_users(
 
     Each user's first registration date is found once; first dates before
     the span are gathered on the day before it so the running total on the
-    span's first day includes them.
+    span's first day includes them. Totals are running sums over the days
+    with new registrants, expanded to every day of the span.
     """
     first_d, last_d = to_date_value(first), to_date_value(last)
     users = (
@@ -273,21 +269,32 @@ def cumulative_registered_users(
         .agg(F.min(event_date("created_dt")).alias("first_day"))
     )
     before = F.lit(first_d - dt.timedelta(days=1))
+    # Each user adds 1 on its first day and 0 on the day before the span,
+    # so every game has a change row there and its totals start with the span.
     new = (
         users.where(F.col("first_day") <= F.lit(last_d))
-        .select("game_id", F.greatest("first_day", before).alias("reg_day"))
-        .groupBy("game_id", "reg_day")
-        .agg(F.count(F.lit(1)).alias("new_users"))
-    )
-    grid = _game_calendar(users.select("game_id").distinct(), first_d, last_d, "reg_day").withColumn(
-        "new_users", F.lit(0).cast("long")
+        .select(
+            "game_id",
+            F.explode(
+                F.array(
+                    F.struct(F.greatest("first_day", before).alias("reg_day"), F.lit(1).alias("n")),
+                    F.struct(before.alias("reg_day"), F.lit(0).alias("n")),
+                )
+            ).alias("e"),
+        )
+        .groupBy("game_id", "e.reg_day")
+        .agg(F.sum("e.n").alias("n"))
     )
-    per_day = new.unionByName(grid).groupBy("game_id", "reg_day").agg(F.sum("new_users").alias("new_users"))
-    running = Window.partitionBy("game_id").orderBy("reg_day").rowsBetween(Window.unboundedPreceding, 0)
+    days = expand_running_totals(new, ["game_id"], "reg_day", {"n": "registered_users"}, first_d, last_d)
+    on_change = new.where(F.col("reg_day") >= F.lit(first_d)).withColumnRenamed("n", "new_users")
     return (
-        per_day.withColumn("registered_users", F.sum("new_users").over(running))
-        .where(F.col("reg_day") >= F.lit(first_d))
-        .select("game_id", "reg_day", "registered_users", "new_users")
+        days.join(on_change, ["game_id", "reg_day"], "left")
+        .select(
+            "game_id",
+            "reg_day",
+            F.col("registered_users").cast("long").alias("registered_users"),
+            F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"),
+        )
     )
 
 

@@ -7,7 +7,8 @@ on that weekday). The forecast for each of the next ``horizon_days`` days
 is trend times factor, with a band of two residual standard deviations.
 Days without logins count as 0 in the history. Every step is a grouped
 aggregate or a join on (game, weekday); the series has one row per game
-and day, so it stays small however large the log is.
+and day, so it stays small however large the log is. Days without logins
+are filled from a per-game map of at most ``history_days`` entries.
 """
 
 from __future__ import annotations
@@ -36,12 +37,15 @@ def dau_forecast(
         .groupBy("game_id", "activity_date")
         .agg(F.count(F.lit(1)).alias("dau"))
     )
-    grid = counted.select("game_id").distinct().select(
-        "game_id", F.explode(calendar_days(first_d, last_d)).alias("activity_date")
+    # One map of day -> DAU per game (at most history_days entries), read
+    # back for every day of the history so missing days count as 0.
+    by_game = counted.groupBy("game_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("activity_date", "dau"))).alias("m")
     )
     series = (
-        grid.join(counted, ["game_id", "activity_date"], "left")
-        .withColumn("dau", F.coalesce(F.col("dau"), F.lit(0)).cast("double"))
+        by_game.select("game_id", "m", F.explode(calendar_days(first_d, last_d)).alias("activity_date"))
+        .withColumn("dau", F.coalesce(F.element_at("m", F.col("activity_date")), F.lit(0)).cast("double"))
+        .drop("m")
         .withColumns(
             {"t": F.datediff("activity_date", F.lit(first_d)).cast("double"), "dow": F.dayofweek("activity_date")}
         )

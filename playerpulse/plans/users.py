@@ -9,8 +9,8 @@ months, never a whole game) or joins on (``game_id, uid``).
 Lifecycle states are counted without expanding every user over every day:
 each login day opens short intervals of a state (the login day itself,
 then up to 13 dormant days, then churned days until the next login), the
-intervals become ``+1`` / ``-1`` day deltas, and a running sum per game
-and state over the calendar gives the daily counts.
+intervals become ``+1`` / ``-1`` day deltas, and running sums per game
+and state over the change days, expanded to every day, give the counts.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from playerpulse.functions.dates import DateLike, event_date, to_date_value, within_days
 from playerpulse.operators.joins import USER_KEYS
-from playerpulse.plans.activity import SPAN_END, SPAN_START, calendar_days, daily_active
+from playerpulse.operators.windows import expand_running_totals
+from playerpulse.plans.activity import SPAN_END, SPAN_START, daily_active
 
 USER = ["game_id", "uid"]
 
@@ -253,23 +254,14 @@ def lifecycle_states(
             )
         ).alias("e"),
     ).select("game_id", "state", "e.day", "e.d")
-    grid = (
-        days.select("game_id")
-        .distinct()
-        .select("game_id", F.explode(F.array(*[F.lit(s) for s in LIFECYCLE_STATES])).alias("state"))
-        .select("game_id", "state", F.explode(calendar_days(first_d, last_d)).alias("day"))
-        .withColumn("d", F.lit(0))
-    )
     per_day = (
         deltas.where(F.col("day") <= F.lit(last_d))
-        .unionByName(grid)
         .groupBy("game_id", "state", "day")
         .agg(F.sum("d").alias("d"))
     )
-    running = Window.partitionBy("game_id", "state").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    counted = per_day.withColumn("users", F.sum("d").over(running).cast("long"))
+    counted = expand_running_totals(per_day, ["game_id", "state"], "day", {"d": "users"}, first_d, last_d)
     return counted.where(F.col("users") > 0).select(
-        "game_id", F.col("day").alias("activity_date"), "state", "users"
+        "game_id", F.col("day").alias("activity_date"), "state", F.col("users").cast("long").alias("users")
     )
 
 
