@@ -6,17 +6,18 @@ belongs to and deduplicating -- ``w`` times the data through a shuffle.
 Here the work stays linear in the active set for any ``w``:
 
 1. A user active on day ``a`` counts for window ends ``a .. a + w - 1``.
-   Ordered by day within (group, user), consecutive active days whose
-   coverages touch (gap <= ``w``) merge into one covered interval.
+   Each (group, user)'s days are gathered into one sorted array (a single
+   partially-aggregated shuffle) and folded into covered intervals:
+   consecutive days whose coverages touch (gap <= ``w``) merge.
 2. Each interval adds ``+1`` at its first covered end and ``-1`` after
    its last.
 3. Per group, a running sum of the deltas over its change days gives the
    number of users covering each day; each constant stretch between
    changes is expanded to its days.
 
-The ordered windows are per (group, user) -- one user's active days --
-and per group over its change days -- at most one row per day -- so no
-task holds an unbounded set. A second delta stream counts rows of any user, null
+The per-user arrays hold one entry per active day, and the only ordered
+window is per group over its change days -- at most one row per day -- so
+no task holds an unbounded set. A second delta stream counts rows of any user, null
 included, so a window that has rows but no known user still appears with
 a count of 0.
 """
@@ -42,20 +43,13 @@ def trailing_distinct_counts(
 ) -> DataFrame:
     """Distinct users per group in the ``window_days`` days ending on each day.
 
-    ``active`` holds distinct (``keys``, ``user``, ``day``) rows; a null user
-    marks activity without a known user. Returns (``keys``, ``day``, ``out``)
+    ``active`` holds (``keys``, ``user``, ``day``) rows, repeats allowed; a
+    null user marks activity without a known user. Returns (``keys``, ``day``, ``out``)
     for each day of ``[first, last]`` whose window holds a row of the group.
     """
     w = int(window_days)
     keys = list(keys)
-    by_user = Window.partitionBy(*keys, user).orderBy(day)
-    gap = F.datediff(day, F.lag(day).over(by_user))
-    runs = active.withColumn("_new", F.when(gap.isNull() | (gap > w), 1).otherwise(0)).withColumn(
-        "_run", F.sum("_new").over(by_user.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    intervals = runs.groupBy(*keys, user, "_run").agg(
-        F.min(day).alias("_start"), F.date_add(F.max(day), w).alias("_stop")
-    )
+    intervals = covered_runs(active, [*keys, user], day, w).withColumn("_stop", F.date_add("_end", w))
     before = F.lit(first - dt.timedelta(days=1))
     known = F.when(F.col(user).isNotNull(), 1).otherwise(0)
     deltas = intervals.select(
@@ -108,3 +102,35 @@ def expand_running_totals(
     return stretches.where(lo <= hi).select(
         *keys, F.explode(F.sequence(lo, hi)).alias(day), *totals.values()
     )
+
+
+def user_days(active: DataFrame, owner: Sequence[str], day: str) -> DataFrame:
+    """Each owner's distinct days as one sorted array (``_days``).
+
+    ``collect_set`` aggregates partially in every map task, so a heavy
+    owner's rows are folded before the single shuffle by owner; an array
+    holds at most one entry per calendar day.
+    """
+    return active.groupBy(*owner).agg(F.array_sort(F.collect_set(day)).alias("_days"))
+
+
+def covered_runs(active: DataFrame, owner: Sequence[str], day: str, max_gap: int) -> DataFrame:
+    """Maximal runs of an owner's days where consecutive days are at most ``max_gap`` apart.
+
+    Returns (``owner``, ``_start``, ``_end``) per run, folded from the sorted
+    day array with ``aggregate`` -- one shuffle, no window sort.
+    """
+    runs_type = "array<struct<s:date,e:date>>"
+
+    def merge(acc, d):
+        last = F.try_element_at(acc, F.lit(-1))
+        extend = F.coalesce(F.datediff(d, last["e"]) <= max_gap, F.lit(False))
+        grown = F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(F.struct(last["s"].alias("s"), d.alias("e"))))
+        return F.when(extend, grown).otherwise(F.concat(acc, F.array(F.struct(d.alias("s"), d.alias("e")))))
+
+    folded = user_days(active, owner, day).select(
+        *owner, F.aggregate("_days", F.array().cast(runs_type), merge).alias("_runs")
+    )
+    return folded.select(*owner, F.explode("_runs").alias("_r")).select(
+        *owner, F.col("_r.s").alias("_start"), F.col("_r.e").alias("_end")
+    )

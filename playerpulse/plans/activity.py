@@ -76,7 +76,10 @@ def rolling_active(
     """
     w = int(window_days)
     first_d, last_d = to_date_value(first), to_date_value(last)
-    active = daily_active(within_days(logins, first_d - dt.timedelta(days=w - 1), last_d))
+    # Raw dated rows: the per-user day arrays deduplicate them.
+    active = within_days(logins, first_d - dt.timedelta(days=w - 1), last_d).select(
+        "game_id", "uid", event_date("created_dt").alias("activity_date")
+    )
     return trailing_distinct_counts(
         active, ["game_id"], "uid", "activity_date", w, first_d, last_d, out="active_users"
     )

@@ -3,10 +3,11 @@
 A *user* here is a (``game_id, uid``) pair with both parts non-null, in
 any environment. Every question is answered from small per-user tables --
 first registration date, distinct active days or months -- built with
-partial aggregation, then windows partitioned by user (a user's days or
-months, never a whole game) or joins on (``game_id, uid``).
+partial aggregation -- a user's days or months gathered into one sorted
+array, never a whole game -- or joins on (``game_id, uid``).
 
 Lifecycle states are counted without expanding every user over every day:
+each user's login days are gathered into one sorted array (one shuffle),
 each login day opens short intervals of a state (the login day itself,
 then up to 13 dormant days, then churned days until the next login), the
 intervals become ``+1`` / ``-1`` day deltas, and running sums per game
@@ -18,12 +19,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse.functions.dates import DateLike, event_date, to_date_value, within_days
 from playerpulse.operators.joins import USER_KEYS
-from playerpulse.operators.windows import expand_running_totals
+from playerpulse.operators.windows import expand_running_totals, user_days
 from playerpulse.plans.activity import SPAN_END, SPAN_START, daily_active
 
 USER = ["game_id", "uid"]
@@ -144,11 +145,24 @@ def login_before_registration(logins: DataFrame, registers: DataFrame) -> DataFr
 
 
 def monthly_active(logins: DataFrame) -> DataFrame:
-    """Distinct (``game_id, uid, month``) of known users' dated logins."""
+    """Each known user's active months, with the previous and next active month.
+
+    The months come from one sorted array per user (one partially
+    aggregated shuffle; at most one entry per calendar month).
+    """
+    months = _known_users(logins.where(F.col("created_dt").isNotNull())).select(
+        *USER, F.trunc(event_date("created_dt"), "month").alias("month")
+    )
+    i = F.col("i")
     return (
-        user_active_days(logins)
-        .select(*USER, F.trunc("activity_date", "month").alias("month"))
-        .distinct()
+        user_days(months, USER, "month")
+        .select(*USER, "_days", F.posexplode("_days").alias("i", "month"))
+        .select(
+            *USER,
+            "month",
+            F.when(i > 0, F.element_at("_days", i)).alias("prev_month"),
+            F.when(i + 1 < F.size("_days"), F.element_at("_days", i + 2)).alias("next_month"),
+        )
     )
 
 
@@ -156,8 +170,7 @@ def churned_users_monthly(
     logins: DataFrame, first_month: DateLike = "2023-10-01", last_month: DateLike = "2024-02-01"
 ) -> DataFrame:
     """Per game and month, active users with no login in the following month."""
-    by_user = Window.partitionBy(*USER).orderBy("month")
-    months = monthly_active(logins).withColumn("next_month", F.lead("month").over(by_user))
+    months = monthly_active(logins)
     churned = F.col("next_month").isNull() | (F.col("next_month") != F.add_months("month", 1))
     in_range = F.col("month").between(F.lit(to_date_value(first_month)), F.lit(to_date_value(last_month)))
     return (
@@ -181,8 +194,7 @@ def resurrected_users_monthly(
     The user's latest earlier active month must be at least two months
     back and not before ``history_start``.
     """
-    by_user = Window.partitionBy(*USER).orderBy("month")
-    months = monthly_active(logins).withColumn("prev_month", F.lag("month").over(by_user))
+    months = monthly_active(logins)
     prev = F.col("prev_month")
     back = (
         prev.isNotNull()
@@ -218,14 +230,17 @@ def lifecycle_states(
     """
     first_d, last_d = to_date_value(first), to_date_value(last)
     end = F.lit(last_d + dt.timedelta(days=1))
-    days = user_active_days(within_days(logins, first_d, last_d))
-    by_user = Window.partitionBy(*USER).orderBy("activity_date")
+    dated = _known_users(within_days(logins, first_d, last_d)).select(
+        *USER, event_date("created_dt").alias("activity_date")
+    )
+    per_user = user_days(dated, USER, "activity_date")
     a = F.col("activity_date")
-    marked = days.withColumns(
-        {
-            "prev": F.lag("activity_date").over(by_user),
-            "next": F.coalesce(F.lead("activity_date").over(by_user), end),
-        }
+    i = F.col("i")
+    marked = per_user.select(*USER, "_days", F.posexplode("_days").alias("i", "activity_date")).select(
+        *USER,
+        "activity_date",
+        F.when(i > 0, F.element_at("_days", i)).alias("prev"),
+        F.coalesce(F.when(i + 1 < F.size("_days"), F.element_at("_days", i + 2)), end).alias("next"),
     )
     login_state = (
         F.when(F.col("prev").isNull(), "new")
