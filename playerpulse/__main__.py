@@ -2,7 +2,7 @@
 
 Examples::
 
-    spark-submit -m playerpulse daily --tables s3://logs/ --run-date 2024-01-21 --target s3://stats/
+    python -m playerpulse daily --tables /data/logs --run-date 2024-01-21 --target /data/stats
     python -m playerpulse dau --tables /data/logs --run-date 2024-01-21 --target /data/stats/dau
     python -m playerpulse backfill --metric wau --tables /data/logs --target /data/stats/wau
     python -m playerpulse requested --tables /data/logs --target /data/stats --max-steps 10
