@@ -31,14 +31,25 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--run-date", help="run date, YYYY-MM-DD; the metrics report on the days before it")
     parser.add_argument("--metric", choices=METRIC_NAMES, help="metric of a backfill")
     parser.add_argument("--max-steps", type=int, help="chunks to process in this invocation (requested)")
+    parser.add_argument(
+        "--registrations-table",
+        help="catalog table of the registration log, e.g. one bucketed by uid, env_code, game_id",
+    )
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
 
     spark = SparkSession.builder.appName(f"playerpulse-{args.job}").getOrCreate()
+    registers = spark.table(args.registrations_table) if args.registrations_table else None
     if args.job in METRIC_NAMES:
         if not args.run_date:
             parser.error("--run-date is required")
-        metric_jobs.run_metric_job(spark, args.job, args.tables, args.run_date, args.target)
+        if registers is None:
+            metric_jobs.run_metric_job(spark, args.job, args.tables, args.run_date, args.target)
+        else:
+            target = args.target or parser.error("--target is required with --registrations-table")
+            metric_jobs.compute_and_write(
+                args.job, read_logins(spark, args.tables), registers, args.run_date, target
+            )
     elif args.job == "daily":
         if not args.run_date:
             parser.error("--run-date is required")
@@ -53,7 +64,7 @@ def main(argv: list[str] | None = None) -> None:
         incremental.run_requested_units(
             spark,
             read_logins(spark, args.tables),
-            read_registers(spark, args.tables),
+            registers if registers is not None else read_registers(spark, args.tables),
             read_run_requests(spark, args.tables),
             args.target,
             max_steps=args.max_steps,

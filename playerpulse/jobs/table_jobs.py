@@ -86,3 +86,26 @@ def scan_catalog_table(
     ensure_database(spark, database, location)
     save_table(read_logins(spark, tables_dir), database, table)
     return read_table(spark, database, table)
+
+
+def bucket_registrations(
+    spark: SparkSession,
+    tables_dir: str,
+    database: str = "game_logs",
+    table: str = "log_register_by_user",
+    buckets: int = 64,
+    location: str | None = None,
+) -> DataFrame:
+    """Save the registration log bucketed by (``uid, env_code, game_id``).
+
+    The active-user metrics join every login period against the whole
+    registration history on exactly these keys; reading this table instead
+    of the raw log removes the shuffle of that history from every run.
+    Returns the bucketed table, read by name.
+    """
+    from playerpulse.operators.joins import USER_KEYS
+    from playerpulse.sources.catalog import save_bucketed_table
+
+    ensure_database(spark, database, location or f"{run_folder(spark, 'catalog')}/{database}.db")
+    save_bucketed_table(read_registers(spark, tables_dir), database, table, list(USER_KEYS), buckets)
+    return read_table(spark, database, table)

@@ -31,3 +31,28 @@ def save_table(
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Catalog table ``database.table``, with the schema the catalog declares."""
     return spark.table(f"{_quote(database)}.{_quote(table)}")
+
+
+def save_bucketed_table(
+    df: DataFrame,
+    database: str,
+    table: str,
+    keys: list[str],
+    buckets: int,
+    mode: str = "overwrite",
+) -> str:
+    """Save ``df`` as a Parquet catalog table bucketed and sorted by ``keys``.
+
+    A join or aggregation on ``keys`` (or a superset of them) then reads the
+    table already partitioned and needs no shuffle on this side. Choose
+    ``buckets`` near the shuffle partition count of the jobs that join it.
+    """
+    name = f"{_quote(database)}.{_quote(table)}"
+    (
+        df.write.mode(mode)
+        .format("parquet")
+        .bucketBy(buckets, *keys)
+        .sortBy(*keys)
+        .saveAsTable(name)
+    )
+    return name

@@ -39,3 +39,19 @@ def test_top_users_limit_runs_before_the_shuffle(logs):
     logins, _ = logs
     text = plan_text(activity.top_users_by_logins(logins))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_bucketed_registrations_need_no_shuffle(spark, sf001):
+    from playerpulse.jobs.table_jobs import bucket_registrations
+
+    logins = read_logins(spark, sf001)
+    bucketed = bucket_registrations(spark, sf001, database="plan_test", buckets=4)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(metrics.dau(logins, bucketed, "2024-01-21"))
+        plain = plan_text(metrics.dau(logins, read_registers(spark, sf001), "2024-01-21"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "Bucketed: true" in text
+    assert text.count("Arguments: hashpartitioning") == plain.count("Arguments: hashpartitioning") - 2
