@@ -175,3 +175,13 @@ def churn_propensity(spark: SparkSession, tables_dir: str, cutoff: str = "2024-0
 def dau_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-game DAU forecast for the four weeks after the log ends."""
     return forecast.dau_forecast(read_logins(spark, tables_dir))
+
+
+def activation_within_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each registration cohort whose first login follows within 0, 1, 7, 30 days."""
+    return users.activation_within_days(read_logins(spark, tables_dir), read_registers(spark, tables_dir))
+
+
+def dau_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Game-days whose DAU departs more than three deviations from the previous four weeks."""
+    return activity.dau_anomalies(read_logins(spark, tables_dir))

@@ -202,6 +202,54 @@ def top_users_by_logins(logins: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("game_id", "rank", "uid", "login_rows")
 
 
+def dau_anomalies(
+    logins: DataFrame,
+    first: DateLike = SPAN_START,
+    last: DateLike = SPAN_END,
+    lookback_days: int = 28,
+    threshold: float = 3.0,
+) -> DataFrame:
+    """Game-days whose DAU is more than ``threshold`` standard deviations off.
+
+    Each game's daily distinct users, from its first active day in the span
+    to ``last`` with quiet days as 0, is compared with the mean and sample
+    standard deviation of its previous ``lookback_days`` days; days with a
+    full lookback and a nonzero deviation are flagged when ``|z|`` exceeds
+    ``threshold``. Flags outages, logging gaps and bursts of automated
+    traffic. The series has one row per game and day, so the ordered
+    window per game stays small.
+    """
+    first_d, last_d = to_date_value(first), to_date_value(last)
+    active = daily_active(within_days(logins.where(F.col("game_id").isNotNull()), first_d, last_d))
+    counted = active.groupBy("game_id", "activity_date").agg(F.count("uid").alias("dau"))
+    by_game = counted.groupBy("game_id").agg(
+        F.min("activity_date").alias("since"),
+        F.map_from_entries(F.collect_list(F.struct("activity_date", "dau"))).alias("m"),
+    )
+    series = by_game.select(
+        "game_id", "m", F.explode(F.sequence("since", F.lit(last_d))).alias("activity_date")
+    ).select(
+        "game_id", "activity_date", F.coalesce(F.element_at("m", F.col("activity_date")), F.lit(0)).alias("dau")
+    )
+    prior = Window.partitionBy("game_id").orderBy("activity_date").rowsBetween(-lookback_days, -1)
+    scored = series.select(
+        "game_id",
+        "activity_date",
+        "dau",
+        F.avg("dau").over(prior).alias("mean"),
+        F.stddev_samp("dau").over(prior).alias("sd"),
+        F.count("dau").over(prior).alias("n"),
+    )
+    z = (F.col("dau") - F.col("mean")) / F.col("sd")
+    return scored.where((F.col("n") == lookback_days) & (F.col("sd") > 0)).where(F.abs(z) > threshold).select(
+        "game_id",
+        "activity_date",
+        F.col("dau").alias("active_users"),
+        F.col("mean").alias("expected_users"),
+        z.alias("z_score"),
+    )
+
+
 def exact_quantile(value: str, count: str, total: str, q: float) -> Column:
     """Aggregate: the smallest ``value`` whose cumulative ``count`` reaches ``ceil(q * total)``.
 
@@ -400,3 +448,20 @@ SELECT g.game_id, cal.reg_day,
        (SELECT COUNT(*) FROM f WHERE f.game_id = g.game_id AND f.first_day = cal.reg_day) AS new_users
 FROM g CROSS JOIN cal
 """
+
+DAU_ANOMALIES_SQL = f"""
+WITH d AS (SELECT game_id, CAST(created_dt AS DATE) AS day, COUNT(DISTINCT uid) AS dau FROM log_login
+           WHERE game_id IS NOT NULL
+             AND CAST(created_dt AS DATE) BETWEEN DATE '2023-10-01' AND DATE '2024-03-31'
+           GROUP BY 1, 2),
+g AS (SELECT game_id, MIN(day) AS since FROM d GROUP BY 1),
+cal AS ({_SPAN_DAYS.format(name="day")}),
+s AS (SELECT g.game_id, cal.day, COALESCE(d.dau, 0) AS dau
+      FROM g JOIN cal ON cal.day >= g.since
+      LEFT JOIN d ON d.game_id = g.game_id AND d.day = cal.day),
+w AS (SELECT *,
+             AVG(dau) OVER p AS mean, STDDEV_SAMP(dau) OVER p AS sd, COUNT(dau) OVER p AS n
+      FROM s WINDOW p AS (PARTITION BY game_id ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT game_id, day AS activity_date, dau AS active_users, mean AS expected_users, (dau - mean) / sd AS z_score
+FROM w WHERE n = 28 AND sd > 0 AND abs((dau - mean) / sd) > 3
+"""

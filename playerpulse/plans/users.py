@@ -212,6 +212,46 @@ def resurrected_users_monthly(
     )
 
 
+
+def activation_within_days(
+    logins: DataFrame,
+    registers: DataFrame,
+    windows: Sequence[int] = (0, 1, 7, 30),
+    last: DateLike = SPAN_END,
+) -> DataFrame:
+    """Share of each first-registration cohort whose first login follows within N days.
+
+    A user's days to activation run from its first registration date in the
+    game to its first login of the game on or after that date (0 when it
+    logs in the same day). For each N in ``windows`` whose end ``cohort +
+    N`` is on or before ``last``, ``activated`` counts the cohort's users
+    with days to activation at most N. Unlike day-N retention, a login on
+    any day of the window counts.
+    """
+    last_d = to_date_value(last)
+    cohorts = first_registration_day(registers).withColumnRenamed("first_reg", "cohort_date")
+    later = cohorts.join(user_active_days(logins), USER).where(F.col("activity_date") >= F.col("cohort_date"))
+    first_login = later.groupBy(*USER).agg(F.min("activity_date").alias("first_login"))
+    users = cohorts.join(first_login, USER, "left").withColumn(
+        "wait", F.datediff("first_login", "cohort_date")
+    )
+    per_window = users.select(
+        "game_id", "cohort_date", "wait",
+        F.explode(F.array(*[F.lit(int(n)) for n in windows])).alias("within_days"),
+    ).where(F.date_add("cohort_date", F.col("within_days")) <= F.lit(last_d))
+    return (
+        per_window.groupBy("game_id", "cohort_date", "within_days")
+        .agg(
+            F.count(F.lit(1)).alias("cohort_size"),
+            F.sum(F.when(F.col("wait") <= F.col("within_days"), 1).otherwise(0)).cast("long").alias("activated"),
+        )
+        .withColumn("activation_rate", F.col("activated") / F.col("cohort_size"))
+        .select(
+            "game_id", "cohort_date", F.col("within_days").cast("int"), "cohort_size", "activated", "activation_rate"
+        )
+    )
+
+
 LIFECYCLE_STATES = ("new", "active", "resurrected", "dormant", "churned")
 
 
@@ -386,3 +426,18 @@ SELECT game_id, activity_date,
        COUNT(*) AS users
 FROM s GROUP BY 1, 2, 3
 """
+
+ACTIVATION_WITHIN_DAYS_SQL = f"""
+WITH {_FIRST_REG}, {_ACTIVE_DAYS},
+fl AS (SELECT f.game_id, f.uid, f.first_day, MIN(a.day) AS first_login
+       FROM f LEFT JOIN a ON a.game_id = f.game_id AND a.uid = f.uid AND a.day >= f.first_day
+       GROUP BY 1, 2, 3),
+w AS (SELECT unnest([0, 1, 7, 30]) AS n)
+SELECT fl.game_id, fl.first_day AS cohort_date, CAST(w.n AS INTEGER) AS within_days,
+       COUNT(*) AS cohort_size,
+       COUNT(*) FILTER (WHERE fl.first_login - fl.first_day <= w.n) AS activated,
+       COUNT(*) FILTER (WHERE fl.first_login - fl.first_day <= w.n) / COUNT(*) AS activation_rate
+FROM fl CROSS JOIN w
+WHERE fl.first_day + w.n <= DATE '2024-03-31'
+GROUP BY 1, 2, 3
+"""

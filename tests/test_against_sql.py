@@ -75,6 +75,8 @@ for _name in [
     "resurrected_users_monthly", "lifecycle_states",
 ]:
     CASES[_name] = (getattr(reports, _name), getattr(users, _name.upper() + "_SQL"))
+CASES["activation_within_days"] = (reports.activation_within_days, users.ACTIVATION_WITHIN_DAYS_SQL)
+CASES["dau_anomalies"] = (reports.dau_anomalies, activity.DAU_ANOMALIES_SQL)
 for _name in ["login_log_validation", "registration_log_validation", "dedupe_login_log", "late_login_rows"]:
     CASES[_name] = (getattr(reports, _name), getattr(quality, _name.upper() + "_SQL"))
 
