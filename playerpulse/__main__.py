@@ -6,6 +6,7 @@ Examples::
     python -m playerpulse dau --tables /data/logs --run-date 2024-01-21 --target /data/stats/dau
     python -m playerpulse backfill --metric wau --tables /data/logs --target /data/stats/wau
     python -m playerpulse requested --tables /data/logs --target /data/stats --max-steps 10
+    python -m playerpulse rollup --tables /data/logs --target /data/rollup --first 2024-01-18 --last 2024-01-20
 
 ``--tables`` is a folder holding ``log_login.parquet``, ``log_register.parquet``
 and, for backfills, ``run_requests.parquet``.
@@ -18,19 +19,25 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from playerpulse.jobs import backfill_jobs, incremental, metric_jobs
+from playerpulse.jobs import backfill_jobs, incremental, metric_jobs, table_jobs
 from playerpulse.plans.metrics import METRIC_NAMES
 from playerpulse.sources.tables import read_logins, read_registers, read_run_requests
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="playerpulse", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=[*METRIC_NAMES, "daily", "backfill", "requested"])
+    parser.add_argument("job", choices=[*METRIC_NAMES, "daily", "backfill", "requested", "rollup"])
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet logs")
     parser.add_argument("--target", help="output table folder (a folder of tables for daily/requested)")
     parser.add_argument("--run-date", help="run date, YYYY-MM-DD; the metrics report on the days before it")
     parser.add_argument("--metric", choices=METRIC_NAMES, help="metric of a backfill")
     parser.add_argument("--max-steps", type=int, help="chunks to process in this invocation (requested)")
+    parser.add_argument("--first", help="first day to rebuild (rollup)")
+    parser.add_argument("--last", help="last day to rebuild (rollup)")
+    parser.add_argument(
+        "--logins-rollup",
+        help="folder of the user-day rollup, read in place of the login log by the distinct-user metrics",
+    )
     parser.add_argument(
         "--registrations-table",
         help="catalog table of the registration log, e.g. one bucketed by uid, env_code, game_id",
@@ -40,6 +47,24 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"playerpulse-{args.job}").getOrCreate()
     registers = spark.table(args.registrations_table) if args.registrations_table else None
+    if args.job == "rollup":
+        if not args.target:
+            parser.error("--target is required")
+        table_jobs.refresh_user_day_rollup(read_logins(spark, args.tables), args.target, args.first, args.last)
+        return
+    if args.logins_rollup and args.job in METRIC_NAMES:
+        from playerpulse.plans.rollup import ROLLUP_SCHEMA
+
+        logins = spark.read.schema(ROLLUP_SCHEMA).parquet(args.logins_rollup)
+        target = args.target or parser.error("--target is required with --logins-rollup")
+        metric_jobs.compute_and_write(
+            args.job,
+            logins,
+            registers if registers is not None else read_registers(spark, args.tables),
+            args.run_date or parser.error("--run-date is required"),
+            target,
+        )
+        return
     if args.job in METRIC_NAMES:
         if not args.run_date:
             parser.error("--run-date is required")

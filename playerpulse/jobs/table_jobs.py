@@ -109,3 +109,27 @@ def bucket_registrations(
     ensure_database(spark, database, location or f"{run_folder(spark, 'catalog')}/{database}.db")
     save_bucketed_table(read_registers(spark, tables_dir), database, table, list(USER_KEYS), buckets)
     return read_table(spark, database, table)
+
+
+def refresh_user_day_rollup(
+    logins: DataFrame, target: str, first: str | None = None, last: str | None = None
+) -> int:
+    """Rebuild the rollup's day partitions in ``[first, last]`` (all days when omitted).
+
+    Only the days present in the rebuilt range are replaced; run it for the
+    last few days each day to take in late rows. Returns rows written.
+    """
+    from playerpulse.functions.dates import within_days
+    from playerpulse.plans.rollup import user_day_rollup
+
+    period = logins if first is None or last is None else within_days(logins, first, last)
+    return write_unless_empty(user_day_rollup(period), target, partition_by=["created_dt"], replace=True)
+
+
+def user_day_rollup(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The user-day rollup of the whole login log, written and read back."""
+    from playerpulse.plans.rollup import ROLLUP_SCHEMA
+
+    path = target or f"{run_folder(spark, 'rollup')}/user_day"
+    refresh_user_day_rollup(read_logins(spark, tables_dir), path)
+    return read_back(spark, path, ROLLUP_SCHEMA)

@@ -10,7 +10,7 @@ import pytest
 
 from helpers import duck, norm
 from playerpulse.jobs import backfill_jobs, incremental, log_views, metric_jobs, reports, table_jobs
-from playerpulse.plans import activity, backfill, metrics, quality, users
+from playerpulse.plans import activity, backfill, metrics, quality, rollup, users
 
 
 def _metric(name, run_date):
@@ -77,6 +77,7 @@ for _name in [
     CASES[_name] = (getattr(reports, _name), getattr(users, _name.upper() + "_SQL"))
 CASES["activation_within_days"] = (reports.activation_within_days, users.ACTIVATION_WITHIN_DAYS_SQL)
 CASES["dau_anomalies"] = (reports.dau_anomalies, activity.DAU_ANOMALIES_SQL)
+CASES["user_day_rollup"] = (table_jobs.user_day_rollup, rollup.USER_DAY_ROLLUP_SQL)
 for _name in ["login_log_validation", "registration_log_validation", "dedupe_login_log", "late_login_rows"]:
     CASES[_name] = (getattr(reports, _name), getattr(quality, _name.upper() + "_SQL"))
 
