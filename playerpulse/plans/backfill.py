@@ -7,8 +7,9 @@ attaches every active row to each requested period that contains it:
 * daily metrics (``dau``, ``nru``, ``retention``): each dated row belongs
   to the single run date ``date + 1``;
 * ``wau``: each active day ``d`` belongs to the run dates ``d + 1`` through
-  ``d + 7`` -- an equi-join on an exploded candidate, seven rows at most,
-  instead of a range join;
+  ``d + 7``; a user's days are merged into runs and each run lists its
+  covered run dates once -- an equi-join on generated candidates instead
+  of a range join, with no duplicate (user, run date) pairs to remove;
 * ``mau``: each active day belongs to one month, computed once per month
   and then attached to every run date of the following month.
 
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from playerpulse.functions.dates import event_date, previous_month, through_day, within_days
 from playerpulse.operators.broadcast import broadcast_if_small
+from playerpulse.operators.windows import covered_runs
 from playerpulse.plans.metrics import DAU_KEYS, NRU_KEYS, PERIOD_KEYS, RETENTION_KEYS, attach_country
 
 
@@ -74,26 +76,25 @@ def dau_backfill(logins: DataFrame, registers: DataFrame, run_dates: DataFrame)
 def wau_backfill(logins: DataFrame, registers: DataFrame, run_dates: DataFrame) -> DataFrame:
     """Trailing-week active users for every run date in ``run_dates``.
 
-    The country is attached once per active user-day, then each user-day
-    is copied to the (at most seven) requested run dates whose week holds
-    it and deduplicated per run date. The copy factor is fixed at seven;
-    the groups here (environment, game, country, platform) are too fine
-    for a per-group calendar (``operators.windows``) to be smaller.
+    A user active on day ``d`` is in the weeks of run dates ``d + 1`` to
+    ``d + 7``. Each (env, game, platform, user)'s days are gathered into one
+    sorted array (one shuffle) and folded into runs whose covered run
+    dates touch; each run's covered run dates are then listed once, so
+    every (user, run date) pair appears exactly once and is counted
+    without a second deduplication.
     """
     runs = run_dates.select("run_date").distinct()
     span = _span(runs.select(F.date_sub("run_date", 7).alias("a"), F.date_sub("run_date", 1).alias("b")), "a", "b")
     period = logins if span is None else within_days(logins, *span)
-    daily = period.select(
-        "env_code", "game_id", "os_code", "uid", event_date("created_dt").alias("d")
-    ).distinct()
+    days = period.select("env_code", "game_id", "os_code", "uid", event_date("created_dt").alias("d"))
+    covered = covered_runs(days, ["env_code", "game_id", "os_code", "uid"], "d", 7)
     weekly = (
-        attach_country(daily, registers)
+        attach_country(covered, registers)
         .select(
             "env_code", "game_id", "country_code", "os_code", "uid",
-            F.explode(F.sequence(F.date_add("d", 1), F.date_add("d", 7))).alias("run_date"),
+            F.explode(F.sequence(F.date_add("_start", 1), F.date_add("_end", 7))).alias("run_date"),
         )
         .join(broadcast_if_small(runs), "run_date", "left_semi")
-        .distinct()
     )
     counted = weekly.groupBy("run_date", "env_code", "game_id", "country_code", "os_code").agg(
         F.count("uid").alias("login_count")
