@@ -78,6 +78,7 @@ def expand_running_totals(
     totals: dict[str, str],
     first: dt.date,
     last: dt.date,
+    on_change: dict[str, str] | None = None,
 ) -> DataFrame:
     """Running sums of per-day changes, one row per day of ``[first, last]``.
 
@@ -86,21 +87,38 @@ def expand_running_totals(
     per group over its change days) and each constant stretch up to the
     next change is expanded to its days with ``explode(sequence)`` --
     no calendar grid is joined in and nothing is scanned twice. Days
-    before a group's first change are not emitted.
+    before a group's first change are not emitted. Columns named in
+    ``on_change`` keep their value on the change day itself and are 0 on
+    the other days of the stretch.
     """
     keys = list(keys)
     order = Window.partitionBy(*keys).orderBy(day)
     running = order.rowsBetween(Window.unboundedPreceding, 0)
+    on_change = on_change or {}
     stretches = changes.select(
         *keys,
         day,
         *[F.sum(c).over(running).alias(name) for c, name in totals.items()],
+        *[F.col(c).alias(f"_point_{name}") for c, name in on_change.items()],
         F.lead(day).over(order).alias("_next"),
     )
     lo = F.greatest(F.col(day), F.lit(first))
     hi = F.least(F.date_sub(F.coalesce("_next", F.lit(last + dt.timedelta(days=1))), 1), F.lit(last))
-    return stretches.where(lo <= hi).select(
-        *keys, F.explode(F.sequence(lo, hi)).alias(day), *totals.values()
+    expanded = stretches.where(lo <= hi).select(
+        *keys,
+        F.col(day).alias("_changed"),
+        F.explode(F.sequence(lo, hi)).alias(day),
+        *totals.values(),
+        *[f"_point_{name}" for name in on_change.values()],
+    )
+    return expanded.select(
+        *keys,
+        day,
+        *totals.values(),
+        *[
+            F.when(F.col(day) == F.col("_changed"), F.col(f"_point_{name}")).otherwise(F.lit(0)).alias(name)
+            for name in on_change.values()
+        ],
     )
 
 

@@ -118,20 +118,17 @@ def stickiness_ratio(
     span = within_days(logins, first_d.replace(day=1), last_d).where(
         F.col("game_id").isNotNull() & F.col("uid").isNotNull()
     )
-    active = daily_active(span, keep_null_users=False).withColumn(
-        "month", F.trunc("activity_date", "month")
-    )
-    daily = active.groupBy("game_id", "month", "activity_date").agg(F.count("uid").alias("dau"))
-    dau_sum = daily.groupBy("game_id", "month").agg(F.sum("dau").alias("dau_sum"))
-    mau = (
-        active.select("game_id", "month", "uid")
-        .distinct()
-        .groupBy("game_id", "month")
-        .agg(F.count("uid").alias("mau"))
+    # The month's sum of daily distinct users equals the sum over its users
+    # of their active days, so one chain gives both figures.
+    per_user = (
+        daily_active(span, keep_null_users=False)
+        .groupBy("game_id", F.trunc("activity_date", "month").alias("month"), "uid")
+        .agg(F.count(F.lit(1)).alias("days"))
     )
     days_in_month = F.dayofmonth(F.last_day("month"))
     return (
-        dau_sum.join(mau, ["game_id", "month"])
+        per_user.groupBy("game_id", "month")
+        .agg(F.sum("days").alias("dau_sum"), F.count(F.lit(1)).alias("mau"))
         .withColumn("avg_dau", F.col("dau_sum") / days_in_month)
         .withColumn("stickiness", F.col("avg_dau") / F.col("mau"))
         .select("game_id", "month", "avg_dau", "mau", "stickiness")
@@ -142,29 +139,31 @@ def os_share_daily(logins: DataFrame) -> DataFrame:
     """Each platform's share of a game's daily active users.
 
     A user on two platforms counts on both, so shares can add above 1.
-    Null keys form groups; the per-day total joins back null-safely.
+    Null keys form groups. One pass: each user-day's platform list gives
+    both the per-platform and the per-day count, and the per-day total is a
+    window over a game-day's few platform rows.
     """
-    dated = logins.where(F.col("created_dt").isNotNull()).select(
-        "game_id", "os_code", "uid", event_date("created_dt").alias("activity_date")
+    per_user_day = (
+        logins.where(F.col("created_dt").isNotNull())
+        .groupBy("game_id", event_date("created_dt").alias("activity_date"), "uid")
+        .agg(F.array_sort(F.collect_set(F.struct("os_code"))).alias("oses"))
     )
+    # Each user-day lists its platforms once (a null platform is a value);
+    # the first entry of the list counts the user once for the whole day.
     per_os = (
-        dated.distinct()
-        .groupBy("game_id", "activity_date", "os_code")
-        .agg(F.count("uid").alias("users"))
-    )
-    per_day = (
-        dated.select("game_id", "activity_date", "uid")
-        .distinct()
-        .groupBy("game_id", "activity_date")
-        .agg(F.count("uid").alias("day_users"))
-        .withColumnsRenamed({"game_id": "d_game", "activity_date": "d_date"})
-    )
-    joined = per_os.join(
-        per_day,
-        per_os["game_id"].eqNullSafe(per_day["d_game"]) & (per_os["activity_date"] == per_day["d_date"]),
+        per_user_day.select("game_id", "activity_date", "uid", F.posexplode("oses").alias("pos", "o"))
+        .groupBy("game_id", "activity_date", F.col("o.os_code").alias("os_code"))
+        .agg(
+            F.count("uid").alias("users"),
+            F.count(F.when(F.col("pos") == 0, F.col("uid"))).alias("first_users"),
+        )
     )
+    day = Window.partitionBy("game_id", "activity_date")
+    counted = per_os.withColumn("day_users", F.sum("first_users").over(day))
     share = F.when(F.col("day_users") > 0, F.col("users") / F.col("day_users"))
-    return joined.select("game_id", "activity_date", "os_code", "users", "day_users", share.alias("share"))
+    return counted.select(
+        "game_id", "activity_date", "os_code", "users", F.col("day_users").cast("long"), share.alias("share")
+    )
 
 
 def hourly_login_volume(logins: DataFrame) -> DataFrame:
@@ -336,16 +335,14 @@ def cumulative_registered_users(
         .groupBy("game_id", "e.reg_day")
         .agg(F.sum("e.n").alias("n"))
     )
-    days = expand_running_totals(new, ["game_id"], "reg_day", {"n": "registered_users"}, first_d, last_d)
-    on_change = new.where(F.col("reg_day") >= F.lit(first_d)).withColumnRenamed("n", "new_users")
-    return (
-        days.join(on_change, ["game_id", "reg_day"], "left")
-        .select(
-            "game_id",
-            "reg_day",
-            F.col("registered_users").cast("long").alias("registered_users"),
-            F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"),
-        )
+    days = expand_running_totals(
+        new, ["game_id"], "reg_day", {"n": "registered_users"}, first_d, last_d, on_change={"n": "new_users"}
+    )
+    return days.select(
+        "game_id",
+        "reg_day",
+        F.col("registered_users").cast("long").alias("registered_users"),
+        F.col("new_users").cast("long").alias("new_users"),
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from playerpulse.functions.dates import DateLike, to_date_value, within_days
 from playerpulse.plans.activity import SPAN_END, calendar_days, daily_active
+from playerpulse.session import materialize
 
 
 def dau_forecast(
@@ -50,6 +51,9 @@ def dau_forecast(
             {"t": F.datediff("activity_date", F.lit(first_d)).cast("double"), "dow": F.dayofweek("activity_date")}
         )
     )
+    # The series is one row per game and history day; it is computed once
+    # into the checkpoint folder instead of once per use below.
+    series = materialize(series)
     trend = series.groupBy("game_id").agg(
         F.regr_slope("dau", "t").alias("slope"), F.regr_intercept("dau", "t").alias("intercept")
     )

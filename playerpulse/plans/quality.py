@@ -63,14 +63,25 @@ def late_rows_per_day(logins: DataFrame, block_ids: int = 1 << 20, lateness_hour
     per block) stays small; adaptive execution broadcasts it at run time.
     """
     rows = logins.select("id", "created_dt").withColumn("block", F.floor(F.col("id") / F.lit(block_ids)))
-    block_max = rows.groupBy("block").agg(F.max("created_dt").alias("block_max"))
-    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = block_max.select("block", F.max("block_max").over(earlier_blocks).alias("before_block"))
     in_block = Window.partitionBy("block").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
-    judged = (
-        rows.withColumn("before_row", F.max("created_dt").over(in_block))
-        .join(prefix, "block", "left")
-        .withColumn("latest_before", F.greatest("before_block", "before_row"))
+    whole_block = Window.partitionBy("block")
+    windowed = rows.withColumns(
+        {
+            "before_row": F.max("created_dt").over(in_block),
+            "block_max": F.max("created_dt").over(whole_block),
+        }
+    )
+    # One small row per block, ordered by the block's first id (the blocks
+    # are id ranges); both branches read the same columns and so share one
+    # scan and one shuffle by block.
+    earlier_blocks = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = (
+        windowed.groupBy("block")
+        .agg(F.max("block_max").alias("block_max"), F.min("id").alias("first_id"))
+        .select("block", F.max("block_max").over(earlier_blocks).alias("before_block"))
+    )
+    judged = windowed.join(prefix, "block", "left").withColumn(
+        "latest_before", F.greatest("before_block", "before_row")
     )
     late = F.col("created_dt") < F.col("latest_before") - F.make_dt_interval(hours=F.lit(lateness_hours))
     return (

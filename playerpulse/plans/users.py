@@ -229,11 +229,18 @@ def activation_within_days(
     any day of the window counts.
     """
     last_d = to_date_value(last)
-    cohorts = first_registration_day(registers).withColumnRenamed("first_reg", "cohort_date")
-    later = cohorts.join(user_active_days(logins), USER).where(F.col("activity_date") >= F.col("cohort_date"))
-    first_login = later.groupBy(*USER).agg(F.min("activity_date").alias("first_login"))
-    users = cohorts.join(first_login, USER, "left").withColumn(
-        "wait", F.datediff("first_login", "cohort_date")
+    cohorts = first_registration_day(registers).withColumnRenamed("first_reg", "cohort_date").alias("c")
+    days = user_active_days(logins).alias("a")
+    on_or_after = (
+        (F.col("c.game_id") == F.col("a.game_id"))
+        & (F.col("c.uid") == F.col("a.uid"))
+        & (F.col("a.activity_date") >= F.col("c.cohort_date"))
+    )
+    users = (
+        cohorts.join(days, on_or_after, "left")
+        .groupBy(F.col("c.game_id").alias("game_id"), F.col("c.uid").alias("uid"), F.col("c.cohort_date").alias("cohort_date"))
+        .agg(F.min("a.activity_date").alias("first_login"))
+        .withColumn("wait", F.datediff("first_login", "cohort_date"))
     )
     per_window = users.select(
         "game_id", "cohort_date", "wait",

@@ -55,3 +55,35 @@ def test_bucketed_registrations_need_no_shuffle(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "Bucketed: true" in text
     assert text.count("Arguments: hashpartitioning") == plain.count("Arguments: hashpartitioning") - 2
+
+
+def _final_plan(df):
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue().split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stickiness", "os_share", "cumulative", "activation", "late_rows", "forecast", "rolling", "lifecycle"],
+)
+def test_each_input_is_scanned_once(spark, sf001, name):
+    from playerpulse.plans import forecast, quality, users
+
+    logins, registers = read_logins(spark, sf001), read_registers(spark, sf001)
+    build = {
+        "stickiness": lambda: activity.stickiness_ratio(logins),
+        "os_share": lambda: activity.os_share_daily(logins),
+        "cumulative": lambda: activity.cumulative_registered_users(registers),
+        "activation": lambda: users.activation_within_days(logins, registers),
+        "late_rows": lambda: quality.late_rows_per_day(logins),
+        "forecast": lambda: forecast.dau_forecast(logins),
+        "rolling": lambda: activity.rolling_30day_active(logins),
+        "lifecycle": lambda: users.lifecycle_states(logins),
+    }[name]
+    text = _final_plan(build())
+    for table in ("log_login", "log_register"):
+        scans = [line for line in text.splitlines() if "FileScan" in line and table in line]
+        assert len(scans) <= 1, (table, scans)
