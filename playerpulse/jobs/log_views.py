@@ -23,7 +23,7 @@ from playerpulse.functions.dates import (
 )
 from playerpulse.jobs.metric_jobs import EXAMPLE_RUN_DATE
 from playerpulse.operators.aggregates import dedupe_active_users as active_set
-from playerpulse.operators.aggregates import rows_per_day
+from playerpulse.operators.aggregates import distinct_users, rows_per_day
 from playerpulse.operators.joins import join_inner_active as inner_active
 from playerpulse.operators.joins import join_left_registration as left_registration
 from playerpulse.operators.preview import preview_rows as ordered_preview
@@ -119,13 +119,7 @@ def dedupe_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def agg_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct users per game and platform over the whole login log."""
-    logins = read_logins(spark, tables_dir)
-    return (
-        logins.select("game_id", "os_code", "uid")
-        .distinct()
-        .groupBy("game_id", "os_code")
-        .agg(F.count("uid").alias("users"))
-    )
+    return distinct_users(read_logins(spark, tables_dir), ["game_id", "os_code"])
 
 
 def agg_count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from playerpulse.functions.dates import DateLike, to_date_value
 from playerpulse.operators.projections import drop_null_fields
 from playerpulse.plans.metrics import METRIC_NAMES, metric_frame
-from playerpulse.schemas import METRIC_SCHEMAS
 from playerpulse.session import materialize, run_folder
 from playerpulse.sinks.tables import write_unless_empty
 from playerpulse.sources.tables import read_logins, read_registers
@@ -123,11 +122,6 @@ def daily_metrics_run(
     return spark.createDataFrame(report, RUN_REPORT_SCHEMA)
 
 
-def metric_schema(name: str) -> StructType:
-    """Schema of metric table ``name``."""
-    return METRIC_SCHEMAS[name]
-
-
 def daily_metrics_run_sql(run_date: str) -> str:
     """SQL (DuckDB) of the ``daily_metrics_run`` report for an ISO ``run_date``."""
     from playerpulse.plans.metrics import metric_sql

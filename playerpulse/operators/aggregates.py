@@ -41,14 +41,6 @@ def dedupe_active_users(logins_on_day: DataFrame, day_col: str = "curr_date") ->
     ).distinct()
 
 
-def count_rows(
-    df: DataFrame, keys: Sequence[str], counted: str | None = None, name: str = "rows"
-) -> DataFrame:
-    """Rows per group, repeats included; with ``counted``, only non-null values."""
-    agg = F.count(counted) if counted else F.count(F.lit(1))
-    return df.groupBy(*keys).agg(agg.alias(name))
-
-
 def rows_per_day(logins: DataFrame, name: str = "row_count") -> DataFrame:
     """Rows per calendar date of the event time; undated rows form a null date."""
     return (

@@ -14,7 +14,6 @@ broadcast at run time when one side turns out small.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playerpulse.functions.columns import fill_unknown_country
 from playerpulse.functions.dates import DateLike, date_col, event_date, through_day
@@ -60,18 +59,3 @@ def join_inner_active(
     return kept.withColumns(
         {"reg_date": event_date("created_dt"), "curr_date": date_col(day)}
     ).drop("created_dt")
-
-
-def anti_registered(logins: DataFrame, registers: DataFrame) -> DataFrame:
-    """Logins with no registration of equal ``uid, env_code, game_id``."""
-    return logins.join(registers.select(*USER_KEYS), USER_KEYS, "left_anti")
-
-
-def nulls_equal_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating nulls as equal, keeping one copy of each key."""
-    cond = None
-    r = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
-    for k in keys:
-        term = left[k].eqNullSafe(r[f"__r_{k}"])
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerpulse.functions.dates import DateLike, date_col, event_date, to_date_value, within_days
+from playerpulse.operators.aggregates import distinct_users
 from playerpulse.operators.windows import expand_running_totals, trailing_distinct_counts
 
 SPAN_START = "2023-10-01"
@@ -97,13 +98,10 @@ def rolling_30day_active(logins: DataFrame) -> DataFrame:
 
 def calendar_month_active(logins: DataFrame) -> DataFrame:
     """Distinct users per environment, game and calendar month, dirty months included."""
-    dated = logins.where(F.col("created_dt").isNotNull())
-    return (
-        dated.select("env_code", "game_id", "uid", F.trunc(event_date("created_dt"), "month").alias("month"))
-        .distinct()
-        .groupBy("env_code", "game_id", "month")
-        .agg(F.count("uid").alias("active_users"))
+    dated = logins.where(F.col("created_dt").isNotNull()).withColumn(
+        "month", F.trunc(event_date("created_dt"), "month")
     )
+    return distinct_users(dated, ["env_code", "game_id", "month"], name="active_users")
 
 
 def stickiness_ratio(

@@ -36,7 +36,6 @@ from pyspark.sql import functions as F
 from playerpulse.functions.columns import fill_unknown_country
 from playerpulse.functions.dates import (
     DateLike,
-    date_col,
     event_date,
     on_day,
     previous_day,
@@ -46,6 +45,7 @@ from playerpulse.functions.dates import (
     within_days,
 )
 from playerpulse.operators.joins import ACTIVE_KEYS, USER_KEYS
+from playerpulse.schemas import require_columns
 
 DAU_KEYS = ["env_code", "game_id", "login_date", "country_code", "os_code"]
 PERIOD_KEYS = ["env_code", "game_id", "country_code", "os_code", "login_start_date", "login_end_date"]
@@ -175,6 +175,9 @@ def metric_frame(
     name: str, logins: DataFrame, registers: DataFrame, run_date: DateLike
 ) -> DataFrame:
     """The metric called ``name`` for ``run_date``."""
+    require_columns(registers, "uid", "env_code", "game_id", "country_code", "created_dt")
+    if name != "nru":
+        require_columns(logins, "env_code", "game_id", "os_code", "uid", "created_dt")
     if name == "dau":
         return dau(logins, registers, run_date)
     if name == "wau":
@@ -270,7 +273,6 @@ __all__ = [
     "attach_country",
     "count_active",
     "dau_every_day",
-    "date_col",
     "dau",
     "mau",
     "metric_frame",

@@ -1,4 +1,4 @@
-"""Relational-database tables through Spark's JDBC source.
+"""Reading relational-database tables through Spark's JDBC source.
 
 Reads are split on a numeric column into id ranges, one task per range,
 so a large table is pulled in parallel instead of through one connection.
@@ -51,20 +51,3 @@ def read_by_id_ranges(
         numPartitions=max(1, num_ranges),
         properties=props,
     )
-
-
-def append_table(
-    df: DataFrame,
-    url: str,
-    table: str,
-    properties: Mapping[str, str] | None = None,
-    batch_size: int = 10_000,
-) -> None:
-    """Append ``df`` to ``table`` in batched inserts, creating it if absent.
-
-    Each task commits its own rows; keep the written frame small (metric
-    results are) or make the target idempotent by period.
-    """
-    props = dict(properties or {})
-    props.setdefault("batchsize", str(batch_size))
-    df.write.mode("append").jdbc(url, table, properties=props)
