@@ -30,7 +30,7 @@ def _random_logins(seed, n=1500, users=60, days=40):
     return rows
 
 
-def _rolling_reference(rows, w, first, last):
+def _rolling_by_hand(rows, w, first, last):
     by_game_day = defaultdict(set)
     present = defaultdict(bool)
     for (_, _, g, _, u, t) in rows:
@@ -57,13 +57,13 @@ def test_rolling_active_matches_brute_force(spark, w):
     rows = _random_logins(seed=w)
     first, last = dt.date(2024, 1, 5), dt.date(2024, 2, 20)
     got = activity.rolling_active(logins_df(spark, rows), w, first, last).collect()
-    assert {(r[0], r[1]): r[2] for r in got} == _rolling_reference(rows, w, first, last)
+    assert {(r[0], r[1]): r[2] for r in got} == _rolling_by_hand(rows, w, first, last)
 
 
 def test_rolling_sketch_estimate_within_bound(spark):
     rows = _random_logins(seed=11, n=4000, users=400)
     first, last = dt.date(2024, 1, 5), dt.date(2024, 2, 20)
-    exact = _rolling_reference(rows, 7, first, last)
+    exact = _rolling_by_hand(rows, 7, first, last)
     got = approx.approx_rolling_active(logins_df(spark, rows), 7, first, last).collect()
     est = {(r[0], r[1]): r[2] for r in got}
     assert set(est) == set(exact)
