@@ -18,6 +18,11 @@ complete mode and each micro-batch overwrites the output table with the
 whole current result (small: one row per group), so rerunning a batch
 after a failure writes the same table again.
 
+The registration table joined to a login stream is a batch plan that
+Spark re-reads on every micro-batch, so registrations added meanwhile are
+picked up; pass a registration table bucketed by the join key (or a
+compact derived table) to keep that read cheap.
+
 All functions start the query with an ``availableNow`` trigger by default
 (process everything present, then stop) and return the StreamingQuery.
 """
