@@ -25,10 +25,9 @@ def spark():
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="pp-test-ckpt-")
         s.sparkContext.setCheckpointDir(folder)
-        s.conf.set("spark.checkpoint.dir", folder)
     yield s
     s.stop()
 
