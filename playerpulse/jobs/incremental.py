@@ -63,7 +63,7 @@ def run_requested_units(
     registers: DataFrame,
     run_requests: DataFrame,
     root: str,
-    chunk_size: int = 64,
+    chunk_size: int = 200,
     max_steps: int | None = None,
 ) -> DataFrame:
     """Compute every pending (metric, run date) unit and write it under ``root``.
