@@ -13,15 +13,18 @@
 The active-user metrics share ``active_users``. Its plan:
 
 1. Scan only the period's logins (date bounds pushed into Parquet) and
-   keep the distinct (``env_code, game_id, os_code, uid[, date]``). The
-   partial aggregate folds a heavy user's rows before any shuffle.
+   group them by user (``uid, env_code, game_id``) with the set of
+   (platform[, day]) pairs each was seen with. The partial aggregate folds
+   a heavy user's rows in every map task, and the result is already
+   partitioned by the join key, so the join below adds no shuffle on this
+   side.
 2. Keep the distinct (``uid, env_code, game_id``, filled country) of the
    registrations. Repeated registrations in one country never change a
    distinct count, and this keeps the join from fanning out.
-3. Left-join the two and count users per group. After steps 1-2 every
-   joined row is unique in (group keys, ``uid``), so ``count(uid)`` is the
-   distinct count without a second aggregation; a group holding only a
-   null ``uid`` counts 0.
+3. Left-join the two, expand each user's pairs and count users per group.
+   After steps 1-2 every row is unique in (group keys, ``uid``), so
+   ``count(uid)`` is the distinct count without a second aggregation; a
+   group holding only a null ``uid`` counts 0.
 
 Nothing here runs an action; writing and emptiness checks live in jobs.
 """
@@ -80,14 +83,13 @@ def count_active(period_logins: DataFrame, registers: DataFrame, by_day: bool) -
 
     Returns the group keys, ``login_date`` when ``by_day``, and ``login_count``.
     """
-    cols = ["env_code", "game_id", "os_code", "uid"]
-    if by_day:
-        period_logins = period_logins.withColumn("login_date", event_date("created_dt"))
-        cols.append("login_date")
-    active = period_logins.select(*cols).distinct()
+    seen = F.struct("os_code", *([event_date("created_dt").alias("login_date")] if by_day else []))
+    per_user = period_logins.groupBy(*USER_KEYS).agg(F.collect_set(seen).alias("_seen"))
     keys = ["env_code", "game_id"] + (["login_date"] if by_day else []) + ["country_code", "os_code"]
     return (
-        attach_country(active, registers)
+        attach_country(per_user, registers)
+        .select(*USER_KEYS, "country_code", F.explode("_seen").alias("_s"))
+        .select(*USER_KEYS, "country_code", "_s.*")
         .groupBy(*keys)
         .agg(F.count("uid").alias("login_count"))
     )
