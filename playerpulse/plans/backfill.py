@@ -55,7 +55,12 @@ def _empty_like(df: DataFrame) -> DataFrame:
 
 
 def dau_backfill(logins: DataFrame, registers: DataFrame, run_dates: DataFrame) -> DataFrame:
-    """DAU for every run date in ``run_dates``, with a ``run_date`` column."""
+    """DAU for every run date in ``run_dates``, with a ``run_date`` column.
+
+    Across many days the logins are deduplicated per (user, platform, day)
+    rather than grouped per user with a set of (platform, day) pairs: the
+    sets would hold a pair per requested day, and measured slower.
+    """
     days = run_dates.select(F.date_sub("run_date", 1).alias("login_date")).distinct()
     span = _span(days, "login_date", "login_date")
     period = logins if span is None else within_days(logins, *span)
