@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from playerpulse.functions.dates import event_date, previous_month, through_day, within_days
 from playerpulse.operators.broadcast import broadcast_if_small
 from playerpulse.operators.windows import covered_runs
-from playerpulse.plans.metrics import DAU_KEYS, NRU_KEYS, PERIOD_KEYS, RETENTION_KEYS, attach_country, count_active
+from playerpulse.plans.metrics import DAU_KEYS, NRU_KEYS, PERIOD_KEYS, RETENTION_KEYS, attach_country
 
 
 def requested_run_dates(run_requests: DataFrame, metric: str) -> DataFrame:
@@ -64,10 +64,16 @@ def dau_backfill(logins: DataFrame, registers: DataFrame, run_dates: DataFrame)
     days = run_dates.select(F.date_sub("run_date", 1).alias("login_date")).distinct()
     span = _span(days, "login_date", "login_date")
     period = logins if span is None else within_days(logins, *span)
-    requested = period.withColumn("login_date", event_date("created_dt")).join(
-        broadcast_if_small(days), "login_date", "left_semi"
+    active = (
+        period.select("env_code", "game_id", "os_code", "uid", event_date("created_dt").alias("login_date"))
+        .distinct()
+        .join(broadcast_if_small(days), "login_date", "left_semi")
+    )
+    counted = (
+        attach_country(active, registers)
+        .groupBy(*DAU_KEYS)
+        .agg(F.count("uid").alias("login_count"))
     )
-    counted = count_active(requested, registers, by_day=True)
     result = counted.select(F.date_add("login_date", 1).alias("run_date"), *DAU_KEYS, "login_count")
     return _empty_like(result) if span is None else result
 
