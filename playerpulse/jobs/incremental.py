@@ -12,7 +12,7 @@ duplicate. Ledgers are only appended to, never rewritten.
   date) of ``run_requests``, a chunk of run dates per metric at a time.
 * ``refresh_dau_by_bookmark`` -- reads only login rows above a stored id
   bookmark and recomputes the DAU of every date such a batch touches.
-* ``merge_registry`` -- folds the registration log, in id batches, into a
+* ``merge_batch`` -- folds the registration log, in id batches, into a
   registry of one row per (environment, game, user).
 
 ``max_steps`` bounds the work of one invocation (for a scheduler with a
@@ -29,11 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from playerpulse.functions.dates import event_date
 from playerpulse.jobs.metric_jobs import RUN_REPORT_SCHEMA
 from playerpulse.operators.broadcast import broadcast_if_small
 from playerpulse.plans.backfill import backfill
 from playerpulse.plans.metrics import DAU_EVERY_DAY_SQL, METRIC_NAMES, dau_every_day
-from playerpulse.functions.dates import event_date
 from playerpulse.schemas import DAU_SCHEMA
 from playerpulse.session import materialize, run_folder
 from playerpulse.sinks.tables import append, read_back, write_unless_empty

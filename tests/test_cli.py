@@ -23,3 +23,18 @@ def test_metric_from_rollup_equals_metric_from_log(spark, data_root):
     a = read_back(spark, f"{root}/from_log", DAU_SCHEMA).collect()
     b = read_back(spark, f"{root}/from_rollup", DAU_SCHEMA).collect()
     assert sorted(map(repr, a)) == sorted(map(repr, b)) and a
+
+
+def test_backfill_and_requested_runs(spark, data_root):
+    from playerpulse.jobs.metric_jobs import RUN_REPORT_SCHEMA
+
+    tables = f"{data_root}/sf0.001"
+    root = run_folder(spark, "test-cli-backfill")
+    main(["backfill", "--metric", "nru", "--tables", tables, "--target", f"{root}/nru"])
+    assert spark.read.parquet(f"{root}/nru").where("run_date IS NULL").count() == 0
+    main(["requested", "--tables", tables, "--target", f"{root}/all", "--max-steps", "2"])
+    first = read_back(spark, f"{root}/all/_units", RUN_REPORT_SCHEMA).count()
+    main(["requested", "--tables", tables, "--target", f"{root}/all"])
+    ledger = read_back(spark, f"{root}/all/_units", RUN_REPORT_SCHEMA)
+    assert 0 < first < ledger.count()
+    assert ledger.count() == ledger.select("metric", "run_date").distinct().count()
