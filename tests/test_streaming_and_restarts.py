@@ -152,3 +152,22 @@ def test_churn_reads_nothing_after_the_cutoff(spark):
         b.sort_values(["game_id", "uid"]).reset_index(drop=True),
     )
     assert np.isfinite(a["churn_score"]).all()
+
+
+def test_registration_stream_restart_matches_batch(spark):
+    from playerpulse.schemas import REGISTER_SCHEMA
+
+    root = run_folder(spark, "test-stream-nru")
+    src, out, ck = f"{root}/src", f"{root}/out", f"{root}/ck"
+    rows = REGISTERS + [(4, "stg", 2, None, 9, "2024-03-10 07:00:00"), (5, None, 2, "KR", 9, None)]
+    for part in (rows[:3], rows[3:]):
+        registers_df(spark, part).coalesce(1).write.mode("append").parquet(src)
+        stream.keep_nru_current(stream.read_log_stream(spark, src, REGISTER_SCHEMA, 1), out, ck).awaitTermination()
+    got = spark.read.parquet(out).collect()
+    batch = registers_df(spark, rows)
+    days = [r[0] for r in batch.where("created_dt is not null").select(F.to_date("created_dt")).distinct().collect()]
+    expected = None
+    for d in days:
+        part = metrics.nru(batch, d + dt.timedelta(days=1))
+        expected = part if expected is None else expected.unionByName(part)
+    assert norm(got) == norm(expected.collect())
