@@ -160,3 +160,18 @@ def test_sketches_count_small_groups_exactly(spark):
     got = {(r["country_code"], r["os_code"]): r["login_count_approx"]
            for r in approx.approx_dau(logins, registers, "2024-01-21").collect()}
     assert got == {("KR", "aos"): 1.0, ("XX", "aos"): 1.0, ("XX", "web"): 0.0}
+
+
+@pytest.mark.parametrize("name,run_date", [("dau", "2024-01-21"), ("wau", "2024-01-21"), ("mau", "2024-02-01")])
+def test_sketch_metrics_match_exact_rows_within_bound(spark, sf001, name, run_date):
+    from playerpulse.plans import metrics
+    from playerpulse.sources.tables import read_logins, read_registers
+
+    logins, registers = read_logins(spark, sf001), read_registers(spark, sf001)
+    exact_df = metrics.metric_frame(name, logins, registers, run_date)
+    keys = [c for c in exact_df.columns if c != "login_count"]
+    exact = {tuple(r[k] for k in keys): r["login_count"] for r in exact_df.collect()}
+    estimate_df = getattr(approx, f"approx_{name}")(logins, registers, run_date)
+    estimate = {tuple(r[k] for k in keys): r["login_count_approx"] for r in estimate_df.collect()}
+    assert set(estimate) == set(exact)
+    assert all(abs(estimate[k] - exact[k]) <= max(0.05 * exact[k], 1) for k in exact)
