@@ -29,9 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from playerpulse.functions.dates import event_date
+from playerpulse.functions.dates import event_date, in_days
 from playerpulse.jobs.metric_jobs import RUN_REPORT_SCHEMA
-from playerpulse.operators.broadcast import broadcast_if_small
 from playerpulse.plans.backfill import backfill
 from playerpulse.plans.metrics import DAU_EVERY_DAY_SQL, METRIC_NAMES, dau_every_day
 from playerpulse.schemas import DAU_SCHEMA
@@ -143,14 +142,18 @@ def refresh_dau_by_bookmark(
     while mark < high and (max_steps is None or steps < max_steps):
         upper = mark + batch_ids
         batch = logins.where((F.col("id") > mark) & (F.col("id") <= upper))
-        touched = (
-            batch.where(F.col("created_dt").isNotNull())
-            .select(event_date("created_dt").alias("login_date"))
+        # The dates a batch touches are a calendar-bounded list; as literals
+        # they bound the scan of the rows read so far (pushed to Parquet).
+        touched = [
+            r[0]
+            for r in batch.where(F.col("created_dt").isNotNull())
+            .select(event_date("created_dt"))
             .distinct()
-        )
-        seen = logins.where(F.col("id") <= upper).withColumn("login_date", event_date("created_dt"))
-        redo = seen.join(broadcast_if_small(touched), "login_date", "left_semi").drop("login_date")
-        write_unless_empty(dau_every_day(redo, registers), table, partition_by=["login_date"], replace=True)
+            .collect()
+        ]
+        if touched:
+            redo = in_days(logins.where(F.col("id") <= upper), touched)
+            write_unless_empty(dau_every_day(redo, registers), table, partition_by=["login_date"], replace=True)
         append(spark.createDataFrame([(upper,)], BOOKMARK_SCHEMA), marks)
         mark, steps = upper, steps + 1
     return read_back(spark, table, DAU_SCHEMA)
