@@ -87,3 +87,12 @@ def test_each_input_is_scanned_once(spark, sf001, name):
     for table in ("log_login", "log_register"):
         scans = [line for line in text.splitlines() if "FileScan" in line and table in line]
         assert len(scans) <= 1, (table, scans)
+
+
+def test_day_list_filter_pushes_a_range_to_the_scan(spark, sf001):
+    from playerpulse.functions.dates import in_days
+
+    text = plan_text(in_days(read_logins(spark, sf001), ["2024-02-29", "2023-12-31", "2024-01-20", "2024-01-20"]))
+    pushed = next(line for line in text.splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(created_dt,2023-12-31T00:00)" in pushed
+    assert "LessThan(created_dt,2024-03-01T00:00)" in pushed
