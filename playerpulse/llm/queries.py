@@ -4,10 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playerpulse.llm import simhash
+from playerpulse.llm import packing, simhash, token_counts
 from playerpulse.llm.store import read_table
+from playerpulse.llm.tokens import tokenizer_file
 
 
 def simhash_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents: 4-word shingles, up to 4 differing bits."""
     return simhash.near_duplicate_classes(read_table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether it exceeds a context of 2048."""
+    return token_counts.token_counts(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens."""
+    return packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
