@@ -26,8 +26,9 @@ def token_pieces(docs: DataFrame, tokenizer_content: str, size: int = 2048, end_
         tokenizer = word_tokenizer(content.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = tokenizer.encode(text.as_py() or "") + closing
+            texts = tokenizer.encode(text.as_py() or "" for text in batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), texts):
+                ids += closing
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[at : at + 4 * size]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
@@ -61,24 +62,26 @@ def best_fit(lengths: np.ndarray, size: int) -> np.ndarray:
     return bins
 
 
-def empty_bins(lengths: np.ndarray, bins: np.ndarray, size: int) -> np.ndarray:
+def empty_bins(lengths: np.ndarray, bins: np.ndarray, size: int, effort: int = 300) -> np.ndarray:
     """Local search that empties underfull bins by moves and exchanges.
 
     Starting with the emptiest, a bin moves an item to a fuller one, or
     exchanges it there for one shorter item, or for two (next to each other
     by length) that are shorter together. Every step makes the fuller bin
     fuller still, so the sum of squared fills rises and the search ends:
-    when the bins are as few as the lengths allow, or no step is left.
+    when the bins are as few as the lengths allow, no step is left, or
+    ``effort`` bins have been searched for a step.
     """
     bins = bins.copy()
     fill = np.bincount(bins, lengths).astype(np.int64)
     least = max(-(-int(lengths.sum()) // size), np.count_nonzero(2 * lengths > size))
     while np.count_nonzero(fill) > least:
         for low in np.argsort(fill, kind="stable")[np.count_nonzero(fill == 0) :]:
-            step = _best_step(lengths, bins, fill, size, low)
-            if step is not None:
+            effort -= 1
+            step = _best_step(lengths, bins, fill, size, low) if effort >= 0 else None
+            if step is not None or effort < 0:
                 break
-        else:
+        if step is None:
             break
         gained, item, other, back = step
         bins[back] = low

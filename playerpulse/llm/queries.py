@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playerpulse.llm import packing, simhash, token_counts
+from playerpulse.llm import mixing, packing, quality, secrets, simhash, token_counts
 from playerpulse.llm.store import read_table
 from playerpulse.llm.tokens import tokenizer_file
 
@@ -22,3 +22,18 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
     return packing.pack(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    return quality.quality_rules(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document."""
+    return secrets.secret_scan(read_table(spark, tables_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, repeated so that small sources weigh more, in random order."""
+    return mixing.mix(read_table(spark, tables_dir, "documents"), copy_column="copy")

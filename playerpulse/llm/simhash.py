@@ -192,3 +192,20 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 4, max_bits: in
     return marked.join(stored(names, "names"), F.col("fingerprint") == F.col("of"), "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def first_of_each_class(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """The rows of ``docs`` that name their near-duplicate class, all columns kept.
+
+    One row stays for each class, also where an id is repeated; a class
+    without any id keeps its rows.
+    """
+    classes = near_duplicate_classes(docs, shingle_words, max_bits)
+    named = classes.where("doc_id = component_id").groupBy(F.col("doc_id").alias("kept_id")).count()
+    kept = stored(named.select("kept_id", (F.col("count") > 1).alias("repeated")), "kept")
+    once, more = kept.where("not repeated"), kept.where("repeated")
+    own = docs["doc_id"]
+    result = docs.join(once, own == once["kept_id"], "left_semi").unionByName(docs.where(own.isNull()))
+    if not more.isEmpty():
+        result = result.unionByName(docs.join(more, own == more["kept_id"], "left_semi").dropDuplicates(["doc_id"]))
+    return result

@@ -75,12 +75,12 @@ def token_counts(docs: DataFrame, tokenizer_content: str, limit: int = 2048, chu
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(content.value)
         for batch in batches:
-            sizes, counts = [], []
-            for value in batch["text"]:
-                text = value.as_py() or ""
-                sizes.append(len(text.encode("utf-8")))
-                long = len(text) > chunk_from
-                counts.append(count_by_chunks(tokenizer, text) if long else len(tokenizer.encode(text)) // 4)
+            texts = [value.as_py() or "" for value in batch["text"]]
+            sizes = [len(text.encode("utf-8")) for text in texts]
+            whole = tokenizer.encode(text for text in texts if len(text) <= chunk_from)
+            counts = [
+                len(next(whole)) // 4 if len(text) <= chunk_from else count_by_chunks(tokenizer, text) for text in texts
+            ]
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": pa.array(sizes, "int64"), "n_tokens": pa.array(counts, "int64")})
 
     counted = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")

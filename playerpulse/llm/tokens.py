@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import cache
 from pathlib import Path
 
-import numpy as np
-
 #: Distinct words whose ids a Python worker keeps before it starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
+#: Latin letters with at most one closing mark, the bulk of running text.
+PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -22,31 +25,66 @@ class WordTokenizer:
 
     Only for tokenizers whose tokens never span ASCII white space and drop
     it, such as BPE with word ends: there the ids of a text are the ids of
-    its white-space-separated words, one after the other.
+    its white-space-separated words, one after the other. If the tokenizer
+    also lower-cases and takes runs of letters whole, plain words skip its
+    normalising and splitting, and share the ids of their letters.
     """
 
     def __init__(self, content: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.library = Tokenizer.from_str(content)
         self.library.no_truncation()
         self.library.no_padding()
+        self.letters = Tokenizer.from_str(content)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        probe = self._ids(self.letters, ["straße", "à", ",", "."])
+        self.plain_words = self._ids(self.library, ["STRAßE À", ",", "."]) == [probe[0] + probe[1], *probe[2:]]
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words = text.encode("utf-8").split()
-        missing = [word for word in set(words) if word not in self.known]
-        if missing:
-            if len(self.known) + len(missing) > CACHED_WORDS:
-                self.known.clear()
-                missing = list(set(words))
-            for at in range(0, len(missing), 10_000):
-                part = missing[at : at + 10_000]
-                found = self.library.encode_batch_fast([word.decode("utf-8") for word in part], add_special_tokens=False)
-                self.known.update((word, np.array(f.ids, "<u4").tobytes()) for word, f in zip(part, found))
-        return b"".join(map(self.known.__getitem__, words))
+    @staticmethod
+    def _ids(library, texts: list[str]) -> list[bytes]:
+        found = library.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", one.ids).tobytes() for one in found]
+
+    def _learn(self, words: list[bytes]) -> None:
+        plain, others = [], []
+        for word in words:
+            text = word.decode("utf-8")
+            match = self.plain_words and PLAIN_WORD.fullmatch(text.lower())
+            plain.append((word, match[1], match[2])) if match else others.append(text)
+        parts = list({part for _, *both in plain for part in both})
+        ids = dict(zip(parts, self._ids(self.letters, parts)))
+        for word, letters, mark in plain:
+            self.known[word] = ids[letters] + ids[mark] if mark else ids[letters]
+        self.known.update(zip((text.encode("utf-8") for text in others), self._ids(self.library, others)))
+
+    def encode(self, texts: Iterable[str], characters: int = 4_000_000) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers.
+
+        New words are learnt together for about ``characters`` of text.
+        """
+        held: list[list[bytes]] = []
+        size = 0
+        for text in texts:
+            raw = text.encode("utf-8")  # special strings, as in <|end|>, keep their case
+            held.append((raw.lower() if self.plain_words and b"<|" not in raw else raw).split())
+            size += len(text)
+            if size >= characters:
+                yield from self._flush(held)
+                held, size = [], 0
+        yield from self._flush(held)
+
+    def _flush(self, held: list[list[bytes]]) -> Iterator[bytes]:
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        missing = [word for word in set().union(*held) if word not in self.known]
+        for at in range(0, len(missing), 200_000):
+            self._learn(missing[at : at + 200_000])
+        for words in held:
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 @cache

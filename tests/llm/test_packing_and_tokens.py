@@ -28,8 +28,8 @@ def ids(library, text):
 
 def test_words_give_the_ids_of_the_whole_text(tokenizer_json, library):
     words = WordTokenizer(tokenizer_json)
-    for text in TEXTS:
-        assert np.frombuffer(words.encode(text or ""), "<u4").tolist() == ids(library, text)
+    found = words.encode([text or "" for text in TEXTS], characters=50)
+    assert [np.frombuffer(one, "<u4").tolist() for one in found] == [ids(library, text) for text in TEXTS]
 
 
 @pytest.mark.parametrize("chunk, overlap", [(40, 4), (64, 16), (1000, 100)])
