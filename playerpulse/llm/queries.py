@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playerpulse.llm import mixing, packing, quality, secrets, simhash, token_counts
+from playerpulse.llm import licenses, mixing, near_vectors, packing, quality, secrets, simhash, suffix_tree, token_counts
 from playerpulse.llm.store import read_table
 from playerpulse.llm.tokens import tokenizer_file
 
@@ -37,3 +37,18 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, repeated so that small sources weigh more, in random order."""
     return mixing.mix(read_table(spark, tables_dir, "documents"), copy_column="copy")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License names and notices in every document."""
+    return licenses.license_scan(read_table(spark, tables_dir, "documents"))
+
+
+def embedding_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate classes of all embeddings, cosine 0.98 or more within a label."""
+    return near_vectors.near_vector_classes(read_table(spark, tables_dir, "embeddings"), cosine=0.98)
+
+
+def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a suffix tree trained on nine tenths of them."""
+    return suffix_tree.suffix_tree_scores(read_table(spark, tables_dir, "documents"))
