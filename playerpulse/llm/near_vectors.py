@@ -66,10 +66,10 @@ class Links:
             self.count[part] += near @ self.copies[right]
             if not same:
                 self.count[right] += self.copies[part] @ near
-            while (apart := near & (self.root[part][:, None] != self.root[right][None])).any():
-                for row in np.flatnonzero(apart.any(axis=1)):
-                    ends = self.root[part[row]], self.root[right[np.argmax(apart[row])]]
-                    self.root[self.root == max(ends)] = min(ends)
+            for row in np.flatnonzero(near.any(axis=1)):
+                roots = np.unique(np.append(self.root[right[near[row]]], self.root[part[row]]))
+                if len(roots) > 1:
+                    self.root[np.isin(self.root, roots)] = roots[0]
 
     def walk(self, left: Ball, right: Ball) -> None:
         """Visit all pairs of leaves that can hold a link."""
@@ -84,9 +84,10 @@ class Links:
             centers = np.stack([ball.center for ball in rights])
             radii = np.array([ball.radius for ball in rights])
             for number, one in enumerate(lefts):
-                apart = np.sqrt(np.maximum(0, 2 - 2 * centers @ one.center))
-                close = np.flatnonzero(apart <= far + one.radius + radii)
-                waiting += [(one, rights[i]) for i in close if a is not b or i >= number]
+                first = number if a is b else 0  # a ball meets itself and those after it
+                apart = np.sqrt(np.maximum(0, 2 - 2 * centers[first:] @ one.center))
+                close = np.flatnonzero(apart <= far + one.radius + radii[first:])
+                waiting += [(one, rights[first + i]) for i in close]
 
 
 def near_vector_classes(vectors: DataFrame, cosine: float = 0.98, block: int = 8192) -> DataFrame:
