@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playerpulse.llm import licenses, mixing, near_vectors, packing, quality, secrets, simhash, suffix_tree, token_counts
+from playerpulse.llm import licenses, mixing, near_vectors, packing, quality, repeats, secrets, simhash, suffix_tree, token_counts
 from playerpulse.llm.store import read_table
 from playerpulse.llm.tokens import tokenizer_file
 
@@ -52,3 +52,8 @@ def embedding_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a suffix tree trained on nine tenths of them."""
     return suffix_tree.suffix_tree_scores(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once 400-byte strings found elsewhere are removed."""
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=400)
