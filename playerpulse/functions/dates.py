@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,14 +83,24 @@ def in_days(
 ) -> DataFrame:
     """Rows dated on any of ``days``; order and repeats do not matter.
 
-    The membership test alone is not pushed to Parquet, so the smallest
-    enclosing range is added as a pushable bound.
+    The membership test alone is not pushed to Parquet, so the range of each
+    stretch of neighbouring days is: one odd day far from the others does
+    not widen the scan.
     """
     wanted = sorted({to_date_value(d) for d in days})
     if not wanted:
         return df.where(F.lit(False))
-    bounded = within_days(df, wanted[0], wanted[-1], ts)
-    return bounded.where(event_date(ts).isin(wanted))
+    stretches = [[wanted[0], wanted[0]]]
+    for day in wanted[1:]:
+        if day - stretches[-1][1] > dt.timedelta(days=1):
+            stretches.append([day, day])
+        stretches[-1][1] = day
+    kind = df.schema[ts].dataType
+    inside = [
+        (F.col(ts) >= date_col(first).cast(kind)) & (F.col(ts) < F.date_add(date_col(last), 1).cast(kind))
+        for first, last in stretches
+    ]
+    return df.where(reduce(or_, inside))
 
 
 # ---- reporting periods -------------------------------------------------

@@ -24,7 +24,7 @@ def run_backfill(
     runs = requested_run_dates(read_run_requests(spark, tables_dir), metric)
     result = backfill(metric, read_logins(spark, tables_dir), read_registers(spark, tables_dir), runs)
     result = materialize(result)
-    write_unless_empty(result, target, materialized=True)
+    write_unless_empty(result, target, partition_by=["run_date"], materialized=True)
     return result
 
 

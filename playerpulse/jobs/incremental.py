@@ -140,7 +140,7 @@ def refresh_dau_by_bookmark(
     mark = low - 1 if mark is None else mark
     steps = 0
     while mark < high and (max_steps is None or steps < max_steps):
-        upper = mark + batch_ids
+        upper = min(mark + batch_ids, high)  # ids past the last one read may still arrive
         batch = logins.where((F.col("id") > mark) & (F.col("id") <= upper))
         # The dates a batch touches are a calendar-bounded list; as literals
         # they bound the scan of the rows read so far (pushed to Parquet).

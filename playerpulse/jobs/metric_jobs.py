@@ -48,6 +48,9 @@ def compute_and_write(
 ) -> tuple[DataFrame, int]:
     """Compute metric ``name`` for ``run_date`` and append it to ``target``.
 
+    The rows go to the run date's partition of the table, the layout that
+    backfills and requested runs use too, so all may share one target.
+
     Returns the result, computed once into the checkpoint folder, and the
     number of rows written: 0 when the result was empty and nothing was
     written.
@@ -56,7 +59,7 @@ def compute_and_write(
     if name == "retention":
         result = drop_null_fields(result)
     result = materialize(result)
-    n = write_unless_empty(result, target, materialized=True)
+    n = write_unless_empty(result, f"{target}/run_date={to_date_value(run_date)}", materialized=True)
     log.info("%s run_date=%s rows_written=%d target=%s", name, run_date, n, target)
     return result, n
 

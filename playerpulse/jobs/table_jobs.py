@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse.jobs.metric_jobs import compute_and_write
@@ -79,9 +81,16 @@ def retention_replace_by_period(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def scan_catalog_table(
-    spark: SparkSession, tables_dir: str, database: str = "game_logs", table: str = "log_login"
+    spark: SparkSession, tables_dir: str, database: str | None = None, table: str = "log_login"
 ) -> DataFrame:
-    """Save the login log as catalog table ``database.table``; read it by name."""
+    """Save the login log as catalog table ``database.table``; read it by name.
+
+    Without a name the database is a new one. A table that exists is left
+    as it is, and reported.
+    """
+    database = database or f"game_logs_{uuid.uuid4().hex[:12]}"
+    if spark.catalog.databaseExists(database) and spark.catalog.tableExists(f"{database}.{table}"):
+        raise ValueError(f"table {database}.{table} exists already")
     location = f"{run_folder(spark, 'catalog')}/{database}.db"
     ensure_database(spark, database, location)
     save_table(read_logins(spark, tables_dir), database, table)
@@ -114,7 +123,7 @@ def bucket_registrations(
 def refresh_user_day_rollup(
     logins: DataFrame, target: str, first: str | None = None, last: str | None = None
 ) -> int:
-    """Rebuild the rollup's day partitions in ``[first, last]`` (all days when omitted).
+    """Rebuild the rollup's day partitions in ``[first, last]`` (an end left out is open).
 
     Only the days present in the rebuilt range are replaced; run it for the
     last few days each day to take in late rows. Returns rows written.
@@ -122,7 +131,9 @@ def refresh_user_day_rollup(
     from playerpulse.functions.dates import within_days
     from playerpulse.plans.rollup import user_day_rollup
 
-    period = logins if first is None or last is None else within_days(logins, first, last)
+    period = logins
+    if first is not None or last is not None:
+        period = within_days(logins, first or "1900-01-01", last or "9000-01-01")
     return write_unless_empty(user_day_rollup(period), target, partition_by=["created_dt"], replace=True)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from playerpulse.functions.dates import DateLike, date_col, event_date, to_date_value, within_days
 from playerpulse.operators.aggregates import distinct_users
 from playerpulse.operators.windows import expand_running_totals, trailing_distinct_counts
+from playerpulse.session import materialize
 
 SPAN_START = "2023-10-01"
 SPAN_END = "2024-03-31"
@@ -199,10 +200,29 @@ def top_users_by_logins(logins: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("game_id", "rank", "uid", "login_rows")
 
 
+def log_span(logins: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First and last day of a log, by its own dates; None without dated rows.
+
+    Stray dates do not count: 1970-01-01, which an unset clock sends, and
+    days with less than a hundredth of the median day's rows.
+    """
+    days = (
+        logins.where(F.col("created_dt").isNotNull())
+        .groupBy(event_date("created_dt").alias("day"))
+        .count()
+        .where(F.col("day") > F.lit(dt.date(1970, 1, 1)))
+    )
+    usual = materialize(days)
+    median = usual.agg(F.median("count")).first()[0]
+    if median is None:
+        return None
+    return tuple(usual.where(F.col("count") >= median / 100).agg(F.min("day"), F.max("day")).first())
+
+
 def dau_anomalies(
     logins: DataFrame,
-    first: DateLike = SPAN_START,
-    last: DateLike = SPAN_END,
+    first: DateLike | None = None,
+    last: DateLike | None = None,
     lookback_days: int = 28,
     threshold: float = 3.0,
 ) -> DataFrame:
@@ -211,12 +231,15 @@ def dau_anomalies(
     Each game's daily distinct users, from its first active day in the span
     to ``last`` with quiet days as 0, is compared with the mean and sample
     standard deviation of its previous ``lookback_days`` days; days with a
-    full lookback and a nonzero deviation are flagged when ``|z|`` exceeds
-    ``threshold``. Flags outages, logging gaps and bursts of automated
+    full lookback are flagged when ``|z|`` exceeds ``threshold``, and any
+    change after a constant series is (its ``z_score`` is null). The span is
+    the log's own unless given. Flags outages, logging gaps and bursts of automated
     traffic. The series has one row per game and day, so the ordered
     window per game stays small.
     """
-    first_d, last_d = to_date_value(first), to_date_value(last)
+    span = log_span(logins) if first is None or last is None else None
+    first_d = to_date_value(first or (span[0] if span else SPAN_START))
+    last_d = to_date_value(last or (span[1] if span else SPAN_END))
     active = daily_active(within_days(logins.where(F.col("game_id").isNotNull()), first_d, last_d))
     counted = active.groupBy("game_id", "activity_date").agg(F.count("uid").alias("dau"))
     by_game = counted.groupBy("game_id").agg(
@@ -237,8 +260,9 @@ def dau_anomalies(
         F.stddev_samp("dau").over(prior).alias("sd"),
         F.count("dau").over(prior).alias("n"),
     )
-    z = (F.col("dau") - F.col("mean")) / F.col("sd")
-    return scored.where((F.col("n") == lookback_days) & (F.col("sd") > 0)).where(F.abs(z) > threshold).select(
+    off = F.col("dau") - F.col("mean")
+    z = off / F.nullif("sd", F.lit(0.0))
+    return scored.where((F.col("n") == lookback_days) & (F.abs(off) > threshold * F.col("sd"))).select(
         "game_id",
         "activity_date",
         F.col("dau").alias("active_users"),
@@ -320,8 +344,7 @@ def cumulative_registered_users(
     # Each user adds 1 on its first day and 0 on the day before the span,
     # so every game has a change row there and its totals start with the span.
     new = (
-        users.where(F.col("first_day") <= F.lit(last_d))
-        .select(
+        users.select(
             "game_id",
             F.explode(
                 F.array(
@@ -330,6 +353,7 @@ def cumulative_registered_users(
                 )
             ).alias("e"),
         )
+        .where(F.col("e.reg_day") <= F.lit(last_d))
         .groupBy("game_id", "e.reg_day")
         .agg(F.sum("e.n").alias("n"))
     )
@@ -457,6 +481,6 @@ s AS (SELECT g.game_id, cal.day, COALESCE(d.dau, 0) AS dau
 w AS (SELECT *,
              AVG(dau) OVER p AS mean, STDDEV_SAMP(dau) OVER p AS sd, COUNT(dau) OVER p AS n
       FROM s WINDOW p AS (PARTITION BY game_id ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
-SELECT game_id, day AS activity_date, dau AS active_users, mean AS expected_users, (dau - mean) / sd AS z_score
-FROM w WHERE n = 28 AND sd > 0 AND abs((dau - mean) / sd) > 3
+SELECT game_id, day AS activity_date, dau AS active_users, mean AS expected_users, (dau - mean) / nullif(sd, 0) AS z_score
+FROM w WHERE n = 28 AND abs(dau - mean) > 3 * sd
 """

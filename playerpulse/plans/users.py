@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from playerpulse.functions.dates import DateLike, event_date, to_date_value, within_days
 from playerpulse.operators.joins import USER_KEYS
 from playerpulse.operators.windows import expand_running_totals, user_days
-from playerpulse.plans.activity import SPAN_END, SPAN_START, daily_active
+from playerpulse.plans.activity import SPAN_END, SPAN_START, daily_active, log_span
 
 USER = ["game_id", "uid"]
 
@@ -217,7 +217,7 @@ def activation_within_days(
     logins: DataFrame,
     registers: DataFrame,
     windows: Sequence[int] = (0, 1, 7, 30),
-    last: DateLike = SPAN_END,
+    last: DateLike | None = None,
 ) -> DataFrame:
     """Share of each first-registration cohort whose first login follows within N days.
 
@@ -226,9 +226,10 @@ def activation_within_days(
     logs in the same day). For each N in ``windows`` whose end ``cohort +
     N`` is on or before ``last``, ``activated`` counts the cohort's users
     with days to activation at most N. Unlike day-N retention, a login on
-    any day of the window counts.
+    any day of the window counts. ``last`` is the log's last day unless given.
     """
-    last_d = to_date_value(last)
+    span = log_span(logins) if last is None else None
+    last_d = to_date_value(last or (span[1] if span else SPAN_END))
     cohorts = first_registration_day(registers).withColumnRenamed("first_reg", "cohort_date").alias("c")
     days = user_active_days(logins).alias("a")
     on_or_after = (

@@ -31,7 +31,7 @@ from playerpulse.session import materialize
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append ``df`` to the Parquet table at ``path``."""
     if partition_by:
-        df.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("append").parquet(path)
 
@@ -39,7 +39,7 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite the partitions of ``path`` that ``df`` has rows for, only those."""
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)  # one partition by value, but a large value is split
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
