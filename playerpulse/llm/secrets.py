@@ -8,6 +8,7 @@ explains it better by a clear log-likelihood ratio.
 
 from __future__ import annotations
 
+from collections import Counter
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -75,12 +76,15 @@ def transition_scores(docs: DataFrame, sample: int = 4000) -> list[float]:
     pairs = letters.select("random", F.explode(F.arrays_zip("letter", F.expr("slice(letter, 2, size(letter))").alias("next"))).alias("p"))
     counts = pairs.where("p.next <> ''").groupBy("random", "p.letter", "p.next").count().collect()
     table = {(row.random, row.letter, row.next): row["count"] for row in counts}
-    totals: dict[tuple[int, str], int] = {}
-    for (random, letter, _), count in table.items():
-        totals[random, letter] = totals.get((random, letter), 0) + count
+    before, after = Counter(), Counter()
+    for (random, letter, following), count in table.items():
+        before[random, letter] += count
+        after[random, following] += count
 
     def chance(random: int, a: str, b: str) -> float:
-        return (table.get((random, a, b), 0) + 0.5) / (totals.get((random, a), 0) + 0.5 * len(ALPHABET))
+        """Backs off to how common the second character is, so rare ones count too."""
+        alone = (after[random, b] + 1) / (sum(after[random, c] for c in ALPHABET) + len(ALPHABET))
+        return (table.get((random, a, b), 0) + 5 * alone) / (before[random, a] + 5)
 
     return [log(chance(1, a, b) / chance(0, a, b)) for a in ALPHABET for b in ALPHABET]
 
