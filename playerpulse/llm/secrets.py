@@ -20,6 +20,8 @@ ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["
 #: Pattern, the group whose length counts, and its least length.
 PATTERNS = {"assign": (ASSIGNED, 2, 8), "access": ("AKIA[A-Z0-9]{12,}", 0, 16), "hex": ("[0-9a-f]{32,}", 0, 32)}
 RUN = "[A-Za-z0-9+/_-]{16,}"
+#: Words built like identifiers: numbers, capitals, and joined or camel-case words.
+ORDINARY = "^([A-Z]?[a-z]+([A-Z][a-z]+)*|[A-Z]+|[0-9]+)([_/+-]+([A-Z]?[a-z]+([A-Z][a-z]+)*|[A-Z]+|[0-9]+))*$"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 
 
@@ -54,42 +56,42 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[_spans(text, kind, *rule) for kind, rule in PATTERNS.items()]))
 
 
-def transition_scores(docs: DataFrame, sample: int = 4000) -> list[float]:
+def transition_scores(docs: DataFrame, sample: int = 4000, strings: int = 4000) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of each pair of characters.
 
-    Trained on labelled strings from about ``sample`` documents, chosen by
-    hash: their words are the ordinary ones; digests of the same words, in
-    hexadecimal, base 64 and capitals, are the random ones. The result has
-    one value for each pair of letters of the alphabet.
+    Trained on labelled strings. The ordinary ones are the words of about
+    ``sample`` documents, chosen by hash, that are built like identifiers
+    (``ORDINARY``), and the capital, camel-case and joined names made from
+    them; keys in those documents do not count as ordinary. The random ones
+    are digests of ``strings`` numbers, in base 64 and in hexadecimal. The
+    result has one value for each pair of characters of the alphabet.
     """
     every = max(1, docs.count() // sample)
     texts = docs.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select("text")
     words = texts.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_-]{4,}"), F.lit(0))).alias("word"))
-    digest = F.sha2("word", 256)
-    coded = F.base64(F.unhex(digest))
-    strings = words.select(F.lit(0).alias("random"), "word").unionByName(
-        words.distinct().where(F.pmod(F.xxhash64("word"), F.lit(8)) == 0).select(
-            F.lit(1).alias("random"), F.explode(F.array(digest, coded, F.upper(coded))).alias("word")
-        )
-    )
-    letters = strings.select("random", F.split("word", "").alias("letter"))
+    digest = F.sha2(F.col("id").cast("string"), 256)
+    digests = docs.sparkSession.range(strings).select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("word"))
+    title = F.initcap("word")
+    joined = [F.concat("word", title, title), *[F.concat_ws(mark, "word", "word", "word") for mark in "_-/"]]
+    ordinary = words.where(F.col("word").rlike(ORDINARY)).select(F.explode(F.array("word", F.upper("word"), *joined)).alias("word"))
+    labelled = ordinary.select(F.lit(0).alias("random"), "word").unionByName(digests.select(F.lit(1).alias("random"), "word"))
+    letters = labelled.select("random", F.split("word", "").alias("letter"))
     pairs = letters.select("random", F.explode(F.arrays_zip("letter", F.expr("slice(letter, 2, size(letter))").alias("next"))).alias("p"))
     counts = pairs.where("p.next <> ''").groupBy("random", "p.letter", "p.next").count().collect()
     table = {(row.random, row.letter, row.next): row["count"] for row in counts}
-    before, after = Counter(), Counter()
-    for (random, letter, following), count in table.items():
+    before = Counter()
+    for (random, letter, _), count in table.items():
         before[random, letter] += count
-        after[random, following] += count
 
     def chance(random: int, a: str, b: str) -> float:
-        """Backs off to how common the second character is, so rare ones count too."""
-        alone = (after[random, b] + 1) / (sum(after[random, c] for c in ALPHABET) + len(ALPHABET))
-        return (table.get((random, a, b), 0) + 5 * alone) / (before[random, a] + 5)
+        """A tenth is shared evenly, so that one unseen pair cannot decide alone."""
+        seen = table.get((random, a, b), 0) / max(before[random, a], 1)
+        return 0.9 * seen + 0.1 / len(ALPHABET)
 
     return [log(chance(1, a, b) / chance(0, a, b)) for a in ALPHABET for b in ALPHABET]
 
 
-def random_spans(text: Column, scores: list[float], least: float = 25.0) -> Column:
+def random_spans(text: Column, scores: list[float], least: float = 12.0) -> Column:
     """Spans of key-character runs that the model of random strings explains better."""
     size = len(ALPHABET)
     table = F.from_json(F.lit("[" + ",".join(f"{score:.4f}" for score in scores) + "]"), "array<double>")
@@ -107,7 +109,7 @@ def random_spans(text: Column, scores: list[float], least: float = 25.0) -> Colu
     return F.filter(_spans(text, "random", RUN, 0, 16), lambda span: ratio(span["value"]) >= least)
 
 
-def secret_spans(text: Column, scores: list[float], least: float = 25.0) -> tuple[Column, Column]:
+def secret_spans(text: Column, scores: list[float], least: float = 12.0) -> tuple[Column, Column]:
     """Base spans of a text column, and those with the models' further ones."""
     text = F.coalesce(text, F.lit(""))
     base = base_spans(text)
@@ -129,7 +131,7 @@ def _with_spans(docs: DataFrame, least: float, name: str) -> DataFrame:
     return found.withColumn(name, F.struct(F.col(f"{name}.base"), F.array_sort(F.concat(f"{name}.base", apart)).alias("all")))
 
 
-def secret_scan(docs: DataFrame, least: float = 25.0) -> DataFrame:
+def secret_scan(docs: DataFrame, least: float = 12.0) -> DataFrame:
     """Secrets of every document: counts by pattern, a digest and all spans.
 
     Offsets count code points, the end is exclusive. A null text is empty;
@@ -144,7 +146,7 @@ def secret_scan(docs: DataFrame, least: float = 25.0) -> DataFrame:
     )
 
 
-def redact(docs: DataFrame, least: float = 25.0, mark: str = "[SECRET]") -> DataFrame:
+def redact(docs: DataFrame, least: float = 12.0, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret replaced by ``mark``; all columns and rows stay."""
     name = "_".join(["found", *docs.columns])  # differs from every column
     found = _with_spans(docs, least, name)
