@@ -1,27 +1,27 @@
 """Metrics kept current from the logs read as a stream of Parquet files.
 
 The log arrives as files in a folder; each query reads it with a declared
-schema, keeps its progress and state in a checkpoint folder, and can be
-stopped and restarted at any point: a restart resumes from the checkpoint
-without losing or double-counting a row.
+schema, keeps its progress in a checkpoint folder, and can be stopped and
+restarted at any point: a restart resumes from the checkpoint without
+losing or double-counting a row.
 
 Late rows are never dropped, so there is no watermark: a row arriving long
-after later-dated rows still updates its own day. The price is state that
-grows with the distinct keys kept (the daily active set, for DAU); for
-large state run the session with the RocksDB state store
+after later-dated rows still updates its own day.
+
+Metrics that need the registration log (DAU and retention) keep the users
+active on each day as a table beside the checkpoint, one folder for each
+micro-batch, which a rerun of the batch replaces. After every batch they
+recompute the days that the batch touched, and the days on which newly
+registered users were active, with the registrations of that moment. So
+their rows equal the batch metric even if a user registers after logging
+in. Registrations that arrive while no login does wait for the next batch.
+
+The other metrics are streaming aggregates whose state grows with the keys
+kept; for large state run the session with the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``).
 
-Distinct counts are not allowed on a stream, so each query first keeps
-one row per distinct (keys, user) with ``dropDuplicates`` -- repeated rows
-change nothing -- and then counts rows. Aggregates are emitted in
-complete mode and each micro-batch overwrites the output table with the
-whole current result (small: one row per group), so rerunning a batch
-after a failure writes the same table again.
-
-The registration table joined to a login stream is a batch plan that
-Spark re-reads on every micro-batch, so registrations added meanwhile are
-picked up; pass a registration table bucketed by the join key (or a
-compact derived table) to keep that read cheap.
+Output tables are partitioned by day. A write replaces the days it has rows
+for, so readers never find the whole table missing.
 
 All functions start the query with an ``availableNow`` trigger by default
 (process everything present, then stop) and return the StreamingQuery.
@@ -29,13 +29,19 @@ All functions start the query with an ``availableNow`` trigger by default
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from playerpulse.functions.dates import event_date
 from playerpulse.plans.metrics import DAU_KEYS, NRU_KEYS, RETENTION_KEYS, attach_country
+from playerpulse.sinks.tables import replace_partitions
+
+#: The registration log, or a function that reads it anew for every micro-batch.
+Registers = DataFrame | Callable[[], DataFrame]
 
 
 def read_log_stream(
@@ -48,60 +54,62 @@ def read_log_stream(
     return reader.parquet(folder)
 
 
-def _overwrite_each_batch(output: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
-    return write
-
-
-def _start_complete(result: DataFrame, output: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+def _start(result: DataFrame, mode: str, write, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
     writer = (
         result.writeStream.queryName(name)
-        .outputMode("complete")
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_each_batch(output))
+        .foreachBatch(write)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def dau_current(logins: DataFrame, registers: DataFrame) -> DataFrame:
-    """Streaming plan: DAU rows for every date of the logins seen so far."""
-    active = (
-        logins.where(F.col("created_dt").isNotNull())
-        .select("env_code", "game_id", "os_code", "uid", event_date("created_dt").alias("login_date"))
-        .dropDuplicates()
-    )
-    return (
-        attach_country(active, registers)
-        .groupBy(*DAU_KEYS)
-        .agg(F.count("uid").alias("login_count"))
-    )
+def _recompute_days(
+    registers: Registers, output: str, store: str, day: str, keys: list[str], metric: Callable[[DataFrame, DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """Writer of micro-batches of active users that keeps ``metric`` current by day."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        current = registers() if callable(registers) else registers
+        batch.distinct().hint("rebalance", day).write.mode("overwrite").partitionBy(day).parquet(f"{store}/users/batch={batch_id}")
+        current.agg(F.max("id").alias("id")).write.mode("overwrite").parquet(f"{store}/registered/batch={batch_id}")
+
+        seen = spark.read.parquet(f"{store}/registered").where(F.col("batch") < batch_id).agg(F.max("id")).first()[0]
+        schema = StructType([*batch.schema.fields, StructField("batch", LongType())])
+        active = spark.read.schema(schema).parquet(f"{store}/users")
+        touched = active.where(F.col("batch") == batch_id).select(day)
+        if seen is not None:
+            new = current.where(F.col("id") > seen).select(*keys)
+            touched = touched.unionByName(active.join(new, keys, "left_semi").select(day))
+        days = [row[0] for row in touched.distinct().collect()]  # at most the days of the calendar
+        users = active.where(F.col(day).isin(days)).select(*batch.columns).distinct()
+        replace_partitions(metric(users, current), output, [day])
+
+    return write
 
-def nru_current(registers: DataFrame) -> DataFrame:
-    """Streaming plan: NRU rows for every registration date seen so far."""
-    regs = (
-        registers.where(F.col("created_dt").isNotNull())
-        .select("env_code", "game_id", "country_code", event_date("created_dt").alias("register_date"), "uid")
-        .dropDuplicates()
-    )
-    return regs.groupBy(*NRU_KEYS).agg(F.count("uid").alias("register_count"))
 
+def _replace_days(output: str, day: str) -> Callable[[DataFrame, int], None]:
+    """Writer of complete results that replaces the table day by day."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        replace_partitions(batch, output, [day])
+
+    return write
+
+
+def dau_of_user_days(active: DataFrame, registers: DataFrame) -> DataFrame:
+    """DAU rows from distinct users by environment, game, platform and ``login_date``."""
+    return attach_country(active, registers).groupBy(*DAU_KEYS).agg(F.count("uid").alias("login_count"))
 
-def retention_current(logins: DataFrame, registers: DataFrame) -> DataFrame:
-    """Streaming plan: retention rows for every activity day seen so far.
 
-    The day's active (game, user) pairs are deduplicated in state and joined
-    to the registration table, pre-counted per (game, user, environment,
-    date) so every registration row, repeats included, is counted.
+def retention_of_user_days(active: DataFrame, registers: DataFrame) -> DataFrame:
+    """Retention rows from distinct users by game and ``curr_date``.
+
+    Registrations are counted per (game, user, environment, date) before the
+    join, so every registration row counts, repeats included.
     """
-    active = (
-        logins.where(F.col("created_dt").isNotNull())
-        .select("game_id", "uid", event_date("created_dt").alias("curr_date"))
-        .dropDuplicates()
-    )
     cohorts = (
         registers.where(F.col("created_dt").isNotNull() & F.col("uid").isNotNull() & F.col("game_id").isNotNull())
         .withColumn("reg_date", event_date("created_dt"))
@@ -109,9 +117,17 @@ def retention_current(logins: DataFrame, registers: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     kept = active.join(cohorts, ["game_id", "uid"]).where(F.col("reg_date") <= F.col("curr_date"))
-    return kept.groupBy(*RETENTION_KEYS, "curr_date").agg(F.sum("n").alias("ret_count")).select(
-        *RETENTION_KEYS, "ret_count", "curr_date"
+    return kept.groupBy(*RETENTION_KEYS, "curr_date").agg(F.sum("n").alias("ret_count"))
+
+
+def nru_current(registers: DataFrame) -> DataFrame:
+    """Streaming plan: NRU rows for every registration date seen so far."""
+    regs = (
+        registers.where(F.col("created_dt").isNotNull())
+        .select("env_code", "game_id", "country_code", event_date("created_dt").alias("register_date"), "uid")
+        .dropDuplicates()
     )
+    return regs.groupBy(*NRU_KEYS).agg(F.count("uid").alias("register_count"))
 
 
 def login_volume_current(logins: DataFrame) -> DataFrame:
@@ -122,36 +138,47 @@ def login_volume_current(logins: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("login_rows"))
     )
     return counted.select(
-        "game_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "login_rows"
+        "game_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "login_rows",
+        F.to_date("w.start").alias("window_date"),
     )
 
 
 def keep_dau_current(
-    logins: DataFrame, registers: DataFrame, output: str, checkpoint: str, available_now: bool = True
+    logins: DataFrame, registers: Registers, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the DAU table at ``output`` current from a login stream."""
-    return _start_complete(dau_current(logins, registers), output, checkpoint, available_now, "dau_current")
+    active = logins.where(F.col("created_dt").isNotNull()).select(
+        "env_code", "game_id", "os_code", "uid", event_date("created_dt").alias("login_date")
+    )
+    keys = ["env_code", "game_id", "uid"]
+    write = _recompute_days(registers, output, f"{checkpoint}-users", "login_date", keys, dau_of_user_days)
+    return _start(active, "append", write, checkpoint, available_now, "dau_current")
 
 
 def keep_nru_current(registers: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the NRU table at ``output`` current from a registration stream."""
-    return _start_complete(nru_current(registers), output, checkpoint, available_now, "nru_current")
+    write = _replace_days(output, "register_date")
+    return _start(nru_current(registers), "complete", write, checkpoint, available_now, "nru_current")
 
 
 def keep_retention_current(
-    logins: DataFrame, registers: DataFrame, output: str, checkpoint: str, available_now: bool = True
+    logins: DataFrame, registers: Registers, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the retention table at ``output`` current from a login stream."""
-    return _start_complete(
-        retention_current(logins, registers), output, checkpoint, available_now, "retention_current"
-    )
+    active = logins.where(F.col("created_dt").isNotNull()).select("game_id", "uid", event_date("created_dt").alias("curr_date"))
+    write = _recompute_days(registers, output, f"{checkpoint}-users", "curr_date", ["game_id", "uid"], retention_of_user_days)
+    return _start(active, "append", write, checkpoint, available_now, "retention_current")
 
 
 def keep_login_volume_current(
     logins: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep hourly login volume at ``output`` current from a login stream."""
-    return _start_complete(login_volume_current(logins), output, checkpoint, available_now, "login_volume")
+    """Keep hourly login volume at ``output`` current from a login stream.
+
+    The table is partitioned by ``window_date``, the date of the hour.
+    """
+    write = _replace_days(output, "window_date")
+    return _start(login_volume_current(logins), "complete", write, checkpoint, available_now, "login_volume")
 
 
 def stream_active_set(logins: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

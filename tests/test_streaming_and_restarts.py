@@ -53,7 +53,7 @@ def test_stream_restart_matches_batch(spark, kind):
     for part in (LOGINS[:4], LOGINS[4:]):
         _stage(spark, part, src)
         starts[kind](stream.read_log_stream(spark, src, LOGIN_SCHEMA, files_per_trigger=1)).awaitTermination()
-    got = spark.read.parquet(out).collect()
+    got = spark.read.parquet(out)
     batch = logins_df(spark, LOGINS)
     if kind == "dau":
         expected = metrics.dau_every_day(batch, registers)
@@ -72,9 +72,22 @@ def test_stream_restart_matches_batch(spark, kind):
         expected = (
             batch.where("created_dt is not null")
             .groupBy("game_id", F.window("created_dt", "1 hour").alias("w")).count()
-            .select("game_id", "w.start", "w.end", "count")
+            .select("game_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), F.col("count").alias("login_rows"))
         )
-    assert norm(got) == norm(expected.collect())
+    assert norm(got.select(*expected.columns).collect()) == norm(expected.collect())
+
+
+def test_streamed_dau_follows_registrations_that_arrive_after_logins(spark):
+    root = run_folder(spark, "test-stream-late-registration")
+    src, out, ck = f"{root}/src", f"{root}/out", f"{root}/ck"
+    for registrations, logins in ((REGISTERS[:1], LOGINS[:3]), (REGISTERS, LOGINS[3:4])):
+        registers = registers_df(spark, registrations)
+        _stage(spark, logins, src)
+        stream.keep_dau_current(stream.read_log_stream(spark, src, LOGIN_SCHEMA), lambda: registers, out, ck).awaitTermination()
+        first = spark.read.parquet(out).where("login_date = '2024-03-10' and os_code = 'ios'").first()
+        assert first.country_code == ("XX" if len(registrations) == 1 else "US")
+    expected = metrics.dau_every_day(logins_df(spark, LOGINS[:4]), registers)
+    assert norm(spark.read.parquet(out).select(*expected.columns).collect()) == norm(expected.collect())
 
 
 def test_requested_runs_resume_without_duplicates(spark, sf001):
@@ -163,11 +176,11 @@ def test_registration_stream_restart_matches_batch(spark):
     for part in (rows[:3], rows[3:]):
         registers_df(spark, part).coalesce(1).write.mode("append").parquet(src)
         stream.keep_nru_current(stream.read_log_stream(spark, src, REGISTER_SCHEMA, 1), out, ck).awaitTermination()
-    got = spark.read.parquet(out).collect()
+    got = spark.read.parquet(out)
     batch = registers_df(spark, rows)
     days = [r[0] for r in batch.where("created_dt is not null").select(F.to_date("created_dt")).distinct().collect()]
     expected = None
     for d in days:
         part = metrics.nru(batch, d + dt.timedelta(days=1))
         expected = part if expected is None else expected.unionByName(part)
-    assert norm(got) == norm(expected.collect())
+    assert norm(got.select(*expected.columns).collect()) == norm(expected.collect())
