@@ -21,6 +21,8 @@ from pyspark.sql import SparkSession
 
 from playerpulse.jobs import backfill_jobs, incremental, metric_jobs, table_jobs
 from playerpulse.plans.metrics import METRIC_NAMES
+from playerpulse.plans.rollup import ROLLUP_SCHEMA
+from playerpulse.session import run_folder
 from playerpulse.sources.tables import read_logins, read_registers, read_run_requests
 
 
@@ -34,10 +36,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--max-steps", type=int, help="chunks to process in this invocation (requested)")
     parser.add_argument("--first", help="first day to rebuild (rollup)")
     parser.add_argument("--last", help="last day to rebuild (rollup)")
-    parser.add_argument(
-        "--logins-rollup",
-        help="folder of the user-day rollup, read in place of the login log by the distinct-user metrics",
-    )
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--logins-rollup", help="folder of the user-day rollup, read in place of the login log")
+    source.add_argument("--logins-table", help="catalog table of the login log")
     parser.add_argument(
         "--registrations-table",
         help="catalog table of the registration log, e.g. one bucketed by uid, env_code, game_id",
@@ -46,54 +47,34 @@ def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
 
     spark = SparkSession.builder.appName(f"playerpulse-{args.job}").getOrCreate()
-    registers = spark.table(args.registrations_table) if args.registrations_table else None
-    if args.job == "rollup":
-        if not args.target:
-            parser.error("--target is required")
-        table_jobs.refresh_user_day_rollup(read_logins(spark, args.tables), args.target, args.first, args.last)
-        return
-    if args.logins_rollup and args.job in METRIC_NAMES:
-        from playerpulse.plans.rollup import ROLLUP_SCHEMA
-
+    if args.logins_rollup:
         logins = spark.read.schema(ROLLUP_SCHEMA).parquet(args.logins_rollup)
-        target = args.target or parser.error("--target is required with --logins-rollup")
-        metric_jobs.compute_and_write(
-            args.job,
-            logins,
-            registers if registers is not None else read_registers(spark, args.tables),
-            args.run_date or parser.error("--run-date is required"),
-            target,
-        )
-        return
-    if args.job in METRIC_NAMES:
-        if not args.run_date:
-            parser.error("--run-date is required")
-        if registers is None:
-            metric_jobs.run_metric_job(spark, args.job, args.tables, args.run_date, args.target)
-        else:
-            target = args.target or parser.error("--target is required with --registrations-table")
-            metric_jobs.compute_and_write(
-                args.job, read_logins(spark, args.tables), registers, args.run_date, target
-            )
+    else:
+        logins = spark.table(args.logins_table) if args.logins_table else read_logins(spark, args.tables)
+    registers = spark.table(args.registrations_table) if args.registrations_table else read_registers(spark, args.tables)
+
+    def needed(option: str) -> str:
+        return getattr(args, option) or parser.error(f"--{option.replace('_', '-')} is required")
+
+    if args.job == "rollup":
+        if args.logins_rollup:
+            parser.error("a rollup is made from the login log, not from --logins-rollup")
+        table_jobs.refresh_user_day_rollup(logins, needed("target"), args.first, args.last)
+    elif args.job in METRIC_NAMES:
+        target = args.target or f"{run_folder(spark, args.job)}/{args.job}"
+        result, _ = metric_jobs.compute_and_write(args.job, logins, registers, needed("run_date"), target)
+        result.show()
     elif args.job == "daily":
-        if not args.run_date:
-            parser.error("--run-date is required")
-        metric_jobs.daily_metrics_run(spark, args.tables, args.run_date, args.target).show()
+        root = args.target or run_folder(spark, "daily")
+        metric_jobs.write_all_metrics(logins, registers, needed("run_date"), root).show()
     elif args.job == "backfill":
-        if not args.metric:
-            parser.error("--metric is required")
-        backfill_jobs.run_backfill(spark, args.metric, args.tables, args.target)
+        backfill_jobs.run_backfill(spark, needed("metric"), args.tables, args.target, logins, registers)
     else:
-        if not args.target:
-            parser.error("--target is required")
-        incremental.run_requested_units(
-            spark,
-            read_logins(spark, args.tables),
-            registers if registers is not None else read_registers(spark, args.tables),
-            read_run_requests(spark, args.tables),
-            args.target,
-            max_steps=args.max_steps,
-        ).groupBy("metric").sum("rows_written").show()
+        requests = read_run_requests(spark, args.tables)
+        ledger = incremental.run_requested_units(
+            spark, logins, registers, requests, needed("target"), max_steps=args.max_steps
+        )
+        ledger.groupBy("metric").sum("rows_written").show()
 
 
 if __name__ == "__main__":

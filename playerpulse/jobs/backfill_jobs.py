@@ -17,12 +17,18 @@ from playerpulse.sources.tables import read_logins, read_registers, read_run_req
 
 
 def run_backfill(
-    spark: SparkSession, metric: str, tables_dir: str, target: str | None = None
+    spark: SparkSession, metric: str, tables_dir: str, target: str | None = None,
+    logins: DataFrame | None = None, registers: DataFrame | None = None,
 ) -> DataFrame:
-    """Compute ``metric`` for all its requested run dates and append it to ``target``."""
+    """Compute ``metric`` for all its requested run dates and append it to ``target``.
+
+    The logs are those of ``tables_dir`` unless given.
+    """
+    logins = read_logins(spark, tables_dir) if logins is None else logins
+    registers = read_registers(spark, tables_dir) if registers is None else registers
     target = target or f"{run_folder(spark, metric + '-backfill')}/{metric}"
     runs = requested_run_dates(read_run_requests(spark, tables_dir), metric)
-    result = backfill(metric, read_logins(spark, tables_dir), read_registers(spark, tables_dir), runs)
+    result = backfill(metric, logins, registers, runs)
     result = materialize(result)
     write_unless_empty(result, target, partition_by=["run_date"], materialized=True)
     return result

@@ -117,12 +117,16 @@ def daily_metrics_run(
     was empty and nothing was written). Rerunning appends the rows again.
     """
     root = target_root or run_folder(spark, "daily")
-    logins, registers = read_logins(spark, tables_dir), read_registers(spark, tables_dir)
+    return write_all_metrics(read_logins(spark, tables_dir), read_registers(spark, tables_dir), run_date, root)
+
+
+def write_all_metrics(logins: DataFrame, registers: DataFrame, run_date: DateLike, root: str) -> DataFrame:
+    """Append all five metrics of ``run_date`` to the tables under ``root``; report the rows."""
     report = []
     for name in METRIC_NAMES:
         _, n = compute_and_write(name, logins, registers, run_date, f"{root}/{name}")
         report.append((name, to_date_value(run_date), n))
-    return spark.createDataFrame(report, RUN_REPORT_SCHEMA)
+    return logins.sparkSession.createDataFrame(report, RUN_REPORT_SCHEMA)
 
 
 def daily_metrics_run_sql(run_date: str) -> str:

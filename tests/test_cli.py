@@ -1,9 +1,12 @@
 """The command-line runner writes the tables it is asked for."""
 
+from pyspark.sql import functions as F
+
 from playerpulse.__main__ import main
 from playerpulse.schemas import DAU_SCHEMA
 from playerpulse.session import run_folder
 from playerpulse.sinks.tables import read_back
+from playerpulse.sources.tables import read_registers
 
 
 def test_daily_run_writes_each_metric(spark, data_root):
@@ -38,3 +41,14 @@ def test_backfill_and_requested_runs(spark, data_root):
     ledger = read_back(spark, f"{root}/all/_units", RUN_REPORT_SCHEMA)
     assert 0 < first < ledger.count()
     assert ledger.count() == ledger.select("metric", "run_date").distinct().count()
+
+
+def test_daily_and_backfill_read_the_named_registrations(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    root = run_folder(spark, "test-cli-named")
+    read_registers(spark, tables).withColumn("country_code", F.lit("ZZ")).createOrReplaceTempView("moved_registrations")
+    named = ["--tables", tables, "--registrations-table", "moved_registrations"]
+    main(["daily", *named, "--run-date", "2024-01-21", "--target", f"{root}/daily"])
+    main(["backfill", *named, "--metric", "nru", "--target", f"{root}/nru"])
+    for table in ("daily/nru", "nru"):
+        assert [r[0] for r in spark.read.parquet(f"{root}/{table}").select("country_code").distinct().collect()] == ["ZZ"]
