@@ -219,6 +219,18 @@ def log_span(logins: DataFrame) -> tuple[dt.date, dt.date] | None:
     return tuple(usual.where(F.col("count") >= median / 100).agg(F.min("day"), F.max("day")).first())
 
 
+def possible_span(logins: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First and last possible day of a log, however few rows they have.
+
+    Left out are 1970-01-01, which an unset clock sends, and days that have
+    not begun anywhere on earth yet. None without other dated rows.
+    """
+    day = event_date("created_dt")
+    possible = logins.where((day > F.lit(dt.date(1970, 1, 1))) & (day <= F.date_add(F.current_date(), 1)))
+    first, last = possible.agg(F.min(day), F.max(day)).first()
+    return None if first is None else (first, last)
+
+
 def dau_anomalies(
     logins: DataFrame,
     first: DateLike | None = None,
@@ -233,11 +245,12 @@ def dau_anomalies(
     standard deviation of its previous ``lookback_days`` days; days with a
     full lookback are flagged when ``|z|`` exceeds ``threshold``, and any
     change after a constant series is (its ``z_score`` is null). The span is
-    the log's own unless given. Flags outages, logging gaps and bursts of automated
+    the log's own unless given, with quiet days at either end, as an outage may
+    be the newest thing in it. Flags outages, logging gaps and bursts of automated
     traffic. The series has one row per game and day, so the ordered
     window per game stays small.
     """
-    span = log_span(logins) if first is None or last is None else None
+    span = possible_span(logins) if first is None or last is None else None
     first_d = to_date_value(first or (span[0] if span else SPAN_START))
     last_d = to_date_value(last or (span[1] if span else SPAN_END))
     active = daily_active(within_days(logins.where(F.col("game_id").isNotNull()), first_d, last_d))

@@ -57,6 +57,15 @@ def test_forecast_and_anomalies_follow_the_log(spark):
     assert dau_forecast(logins).selectExpr("min(forecast_date)").first()[0] == days[-1] + dt.timedelta(days=1)
 
 
+def test_anomalies_reach_quiet_days_at_both_ends(spark):
+    days = [dt.date(2024, 2, 1) + dt.timedelta(days=i) for i in range(100)]
+    users = {day: 2 if i < 35 else 250 for i, day in enumerate(days)} | {days[30]: 1, days[-1]: 1}
+    strays = [dt.date(1970, 1, 1), dt.date(2999, 1, 1)]
+    logins = made_up_logins(spark, [*strays, *days], lambda day: users.get(day, 1))
+    flagged = {r.activity_date: r.active_users for r in activity.dau_anomalies(logins).collect()}
+    assert flagged[days[30]] == 1 and flagged[days[-1]] == 1 and max(flagged) == days[-1]
+
+
 def test_a_game_that_starts_after_the_span_has_zero_rows(spark):
     registers = made_up_logins(spark, [dt.date(2024, 6, 1)], lambda day: 3)
     found = activity.cumulative_registered_users(registers, "2024-01-01", "2024-01-03").collect()
