@@ -2,7 +2,7 @@
 
 Everything is a DataFrame expression. Two character models, one of random
 strings and one of ordinary identifiers, are trained as tables of
-transition counts; a run of key characters is a secret when the first
+transition counts; a stretch of key characters is a secret when the first
 explains it better by a clear log-likelihood ratio.
 """
 
@@ -92,21 +92,62 @@ def transition_scores(docs: DataFrame, sample: int = 4000, strings: int = 4000)
 
 
 def random_spans(text: Column, scores: list[float], least: float = 12.0) -> Column:
-    """Spans of key-character runs that the model of random strings explains better."""
+    """Spans that the model of random strings explains better, within runs of key characters.
+
+    The ratio is summed along a run and starts anew where it falls to zero, or
+    by ``least`` below its highest value, so that words joined to a key do not
+    hide it and two keys in one run stay apart. A stretch that reaches
+    ``least`` is widened to the nearest joining marks, which gives whole keys.
+    """
     size = len(ALPHABET)
     table = F.from_json(F.lit("[" + ",".join(f"{score:.4f}" for score in scores) + "]"), "array<double>")
-
-    def ratio(word: Column) -> Column:
+    stretch = lambda start, end: F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+    zero, none = F.lit(0), F.array().cast("array<struct<start:int,end:int>>")
+
+    def state(total: Column, since: Column, best: Column, start: Column, end: Column, found: Column, at: Column, last: Column, step: Column) -> Column:
+        return F.struct(
+            total.cast("double").alias("sum"), since.cast("int").alias("since"), best.cast("double").alias("best"),
+            start.cast("int").alias("start"), end.cast("int").alias("end"), found.alias("found"),
+            at.cast("int").alias("at"), last.cast("int").alias("last"), step.cast("double").alias("step"),
+        )
+
+    def closed(s: Column) -> Column:
+        return F.when(s["best"] >= least, F.concat(s["found"], F.array(stretch(s["start"], s["end"])))).otherwise(s["found"])
+
+    def add(s: Column, place: Column) -> Column:
+        """Adds the step to the character before ``place``, and looks up the next one."""
+        total = s["sum"] + s["step"]
+        step = F.when(s["last"] >= 0, F.get(table, s["last"] * size + place)).otherwise(0.0)
+        ahead = s["at"] + 1, place, step
+        anew = state(zero, s["at"] - 1, zero, zero, zero, closed(s), *ahead)
+        higher = state(total, s["since"], total, s["since"], s["at"], s["found"], *ahead)
+        lower = state(total, s["since"], s["best"], s["start"], s["end"], s["found"], *ahead)
+        return F.when((total <= 0) | (total < s["best"] - least), anew).when(total > s["best"], higher).otherwise(lower)
+
+    def keys(span: Column) -> Column:
+        word = span["value"]
         places = F.transform(F.split(word, ""), lambda letter: F.instr(F.lit(ALPHABET), letter) - 1)
-        first = F.struct(F.lit(0.0).alias("sum"), F.lit(-1).cast("int").alias("last"))
-
-        def add(state: Column, place: Column) -> Column:
-            step = F.when((state["last"] >= 0) & (place >= 0), F.get(table, state["last"] * size + place)).otherwise(0.0)
-            return F.struct((state["sum"] + step).alias("sum"), place.alias("last"))
-
-        return F.aggregate(places, first, add, lambda state: state["sum"])
-
-    return F.filter(_spans(text, "random", RUN, 0, 16), lambda span: ratio(span["value"]) >= least)
+        # One more character takes in the last step.
+        places = F.concat(F.filter(places, lambda place: place >= 0), F.array(zero))
+        start = state(zero, zero, zero, zero, zero, none, zero, F.lit(-1), zero)
+        found = F.aggregate(places, start, add, closed)
+
+        def widened(s: Column) -> Column:
+            """A mark at an end of the stretch joins it to its neighbour, unless the run ends there."""
+            inner = F.substring(word, s["start"] + 1, s["end"] - s["start"])
+            first = F.when(s["start"] > 0, F.length(F.regexp_extract(inner, "^[+/_-]*", 0))).otherwise(0)
+            last = F.when(s["end"] < F.length(word), F.length(F.regexp_extract(inner, "[+/_-]*$", 0))).otherwise(0)
+            before = F.when(first == 0, F.length(F.regexp_extract(F.substring(word, F.lit(1), s["start"]), "[^+/_-]*$", 0))).otherwise(0)
+            after = F.when(last == 0, F.length(F.regexp_extract(F.substring(word, s["end"] + 1, F.length(word)), "^[^+/_-]*", 0))).otherwise(0)
+            return stretch(s["start"] + first - before, s["end"] - last + after)
+
+        whole = F.filter(F.array_distinct(F.transform(found, widened)), lambda s: s["end"] - s["start"] >= 16)
+        return F.transform(whole, lambda s: F.struct(
+            (span["start"] + s["start"]).alias("start"), span["kind"].alias("kind"), (span["start"] + s["end"]).alias("end"),
+            F.substring(word, s["start"] + 1, s["end"] - s["start"]).alias("value"),
+        ))
+
+    return F.flatten(F.transform(_spans(text, "random", RUN, 0, 16), keys))
 
 
 def secret_spans(text: Column, scores: list[float], least: float = 12.0) -> tuple[Column, Column]:
