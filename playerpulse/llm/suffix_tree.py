@@ -1,17 +1,18 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree holds contexts of up to ``depth`` words. A context is a candidate if
-it makes up at least ``share`` of the training tokens, and stays if the words
-that follow it differ enough from those that follow its suffix. Shares bound
-the tree by ``depth / share`` entries however large the corpus, so it can be
-sent to every task; the counts of all other words stay a distributed table.
+The tree holds contexts of up to ``depth`` words. A context, and each word
+listed after it, must be seen ``least`` times in training; a context stays if
+the words that follow it differ enough from those that follow its suffix. The
+tree grows with the corpus and is a distributed table with one value for each
+word sequence, and the values of a text's sequences add up to its score. Only
+the most frequent sequences, whose number is bounded, are sent to every task,
+so that no join meets a very common key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import repeat
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -23,19 +24,10 @@ from pyspark.sql import functions as F
 from playerpulse.llm.store import stored
 
 BATCH_TOKENS = 1_000_000
-#: Bits for a word's number in a packed context; numbers start at 1.
-BITS = 21
-
-
-@dataclass
-class Level:
-    """Contexts of one length: their number, how much is not listed, and the listed words."""
-
-    contexts: np.ndarray
-    totals: np.ndarray
-    listed: np.ndarray
-    keys: np.ndarray
-    counts: np.ndarray
+#: Stands before the first word of each text; it is a context and never predicted.
+START = 0x5851F42D4C957F2D
+#: Odd factor of the polynomial hash of a word sequence.
+FACTOR = 0x2545F4914F6CDD1D
 
 
 def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,93 +65,79 @@ def _parts(batch: pa.RecordBatch) -> Iterator[tuple[list, list]]:
         yield ids, texts
 
 
-def _contexts(numbers: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
-    """Packed context of ``length`` tokens before each token; 0 where there is none.
-
-    A text is preceded by one end token. Numbers of 0 (rare words) make no context.
-    """
-    place = np.arange(len(numbers)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    packed, valid = np.zeros(len(numbers), np.int64), place >= length - 1
-    for back in range(length, 0, -1):
-        before = np.roll(numbers, back)
-        before[:back] = numbers[-1] if len(numbers) else 0
-        valid &= before > 0
-        packed = packed << BITS | before
-    return np.where(valid, packed, 0)
+def _sequences(texts: list[str | None], longest: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length: hashes of all word sequences, of each without its last and first word, and their texts."""
+    words, sizes = tokens(texts)
+    words = np.insert(words, np.cumsum(sizes) - sizes, START)
+    text = np.repeat(np.arange(len(sizes)), sizes + 1)
+    whole, none = words, np.zeros(len(words), np.int64)
+    yield whole, none, none, text
+    for length in range(2, longest + 1):
+        # Item i of ``whole`` is the sequence that ends at word i + length - 1.
+        context, suffix = whole[:-1], whole[1:]
+        whole = context * FACTOR + words[length - 1 :]
+        inside = text[length - 1 :] == text[: len(text) - length + 1]
+        yield whole[inside], context[inside], suffix[inside], text[length - 1 :][inside]
 
 
-def _counts(docs: DataFrame, frequent: np.ndarray | None, length: int, parents: np.ndarray | None) -> DataFrame:
-    """Training counts of (context, word); without ``frequent``, of words alone."""
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, parents))
+def _counts(docs: DataFrame, longest: int) -> DataFrame:
+    """Training counts of all word sequences of up to ``longest`` words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, allowed = shared.value
         for batch in batches:
             for ids, texts in _parts(batch):
-                hashes, sizes = tokens([text for doc_id, text in zip(ids, texts) if not held_out(doc_id)])
-                context = np.zeros(len(hashes), np.int64)
-                if known is not None:
-                    place, there = _find(known, hashes)
-                    hashes = np.where(there, place + 1, 0)
-                    context = _contexts(hashes, sizes, length)
-                    use = (context > 0) & (_find(allowed, context)[1] if allowed is not None else True)
-                    context, hashes = context[use], hashes[use]
-                order = np.lexsort((hashes, context))
-                context, hashes = context[order], hashes[order]
-                first = np.flatnonzero(np.r_[True, (context[1:] != context[:-1]) | (hashes[1:] != hashes[:-1])][: len(order)])
-                yield pa.record_batch({"context": context[first], "word": hashes[first], "n": np.diff(np.r_[first, len(order)])})
-
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "context long, word long, n long")
-    return found.groupBy("context", "word").agg(F.sum("n").alias("n"))
-
-
-def _level(rows: DataFrame, least: float, parent: dict[int, float], upper: list[Level], divergence: float) -> Level:
-    """Frequent contexts of ``rows`` whose following words diverge from their suffix's."""
-    totals = rows.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
-    listed = rows.where((F.col("n") >= least) & (F.col("word") > 0)).toPandas()
-    whole = totals.toPandas().sort_values("context")
-    contexts, total = whole["context"].to_numpy(np.int64), whole["total"].to_numpy(np.int64)
-    keys = (listed["context"].to_numpy(np.int64), listed["word"].to_numpy(np.int64), listed["n"].to_numpy(np.int64))
-    order = np.lexsort(keys[1::-1])
-    context, word, count = (key[order] for key in keys)
-    place, _ = _find(contexts, context)
-    expected = probability(upper, parent, context, word)
-    own = count / total[place]
-    gain = np.bincount(place, own * np.log(own / expected), len(contexts)) if len(place) else np.zeros(len(contexts))
-    seen = np.bincount(place, own, len(contexts)) if len(place) else gain
-    unseen = 1 - np.bincount(place, expected, len(contexts)) if len(place) else 1 - gain
-    rest = np.maximum(1 - seen, 1e-12)
-    gain += rest * np.log(rest / np.maximum(unseen, 1e-12))
-    stays = gain >= divergence
-    kept = stays[place] if len(place) else np.zeros(0, bool)
-    number = np.cumsum(stays) - 1
-    return Level(
-        contexts[stays], total[stays], np.bincount(place, count, len(contexts))[stays] if len(place) else total[stays] * 0,
-        number[place[kept]] << BITS | word[kept], count[kept],
-    )
-
-
-def probability(levels: list[Level], root: np.ndarray, contexts: np.ndarray | list[np.ndarray], word: np.ndarray) -> np.ndarray:
-    """Chance of each word after its context, from the root up to the longest state.
-
-    A state gives its listed words their counts and spreads the rest, with
-    one more count, as its suffix does. ``root`` has each word's own chance
-    by number; 1 at 0, so that rare words' chances can be multiplied in later.
+                training = [text for doc_id, text in zip(ids, texts) if not held_out(doc_id)]
+                for length, (whole, context, suffix, _) in enumerate(_sequences(training, longest) if training else (), 1):
+                    whole, first, n = np.unique(whole, return_index=True, return_counts=True)
+                    yield pa.record_batch({
+                        "words": whole, "context": context[first], "suffix": suffix[first],
+                        "length": np.full(len(whole), length, np.int32), "n": n.astype(np.int64),
+                    })
+
+    schema = "words long, context long, suffix long, length int, n long"
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return found.groupBy("words", "context", "suffix", "length").agg(F.sum("n").alias("n"))
+
+
+def _tree(counts: DataFrame, whole: float, depth: int, divergence: float) -> DataFrame:
+    """One value (``words, n, known, base, tree``) for each word and each sequence of the tree.
+
+    A context gives its listed words their counts and spreads the rest, with
+    one more count, as its suffix does. So a sequence adds to a text's score
+    what its last word gains by being listed after the others, and, as a
+    context, the share that it spreads.
     """
-    chance = root[word]
-    for length, level in enumerate(levels, 1):
-        own = contexts[length - 1] if isinstance(contexts, list) else contexts & ((1 << BITS * length) - 1)
-        state, there = _find(level.contexts, own)
-        if not there.any():
-            continue
-        entry, known = _find(level.keys, state << BITS | word)
-        count = np.where(known, level.counts[entry] if len(level.counts) else 0, 0)
-        total, listed = level.totals[state], level.listed[state]
-        chance = np.where(there, (count + (total - listed + 1) * chance) / (total + 1), chance)
-    return chance
-
-
-def suffix_tree_scores(docs: DataFrame, depth: int = 2, share: float = 4e-6, divergence: float = 0.02) -> DataFrame:
+    words = counts.where((F.col("length") == 1) & (F.col("words") != START))
+    chances = words.select("words", ((F.col("n") + 0.1) / whole).alias("chance"))
+    seen = F.log10((F.col("n") + 0.1) / 0.1)  # over a word never seen
+    values = [words.select("words", F.lit(1).alias("known"), seen.alias("base"), seen.alias("tree"))]
+    add = lambda rows, value: values.append(rows.select("words", F.lit(0).alias("known"), F.lit(0.0).alias("base"), value.alias("tree")))
+    for length in range(2, depth + 2):
+        expected = chances.select(F.col("words").alias("suffix"), F.col("chance").alias("expected"))
+        rows = counts.where(F.col("length") == length).select("words", "context", "suffix", "n").join(expected, "suffix")
+        rows = stored(rows.select("words", "context", "n", "expected"), "followers")
+        sums = rows.groupBy("context").agg(
+            F.sum("n").alias("listed"), F.sum(F.col("n") * F.ln(F.col("n") / F.col("expected"))).alias("gain"), F.sum("expected").alias("likely")
+        )
+        totals = counts.where(F.col("length") == length - 1).select(F.col("words").alias("context"), F.col("n").alias("total"))
+        share = F.col("listed") / F.col("total")
+        rest = F.greatest(1 - share, F.lit(1e-12))
+        gain = F.col("gain") / F.col("total") - share * F.ln("total") + rest * F.ln(rest / F.greatest(1 - F.col("likely"), F.lit(1e-12)))
+        spread = (F.col("total") - F.col("listed") + 1) / (F.col("total") + 1)
+        states = stored(sums.join(totals, "context").where(gain >= divergence).select("context", "total", spread.alias("spread")), "contexts")
+        add(states.withColumnRenamed("context", "words"), F.log10("spread"))
+        own = F.col("n") / (F.col("total") + 1) + F.col("spread") * F.col("expected")
+        chance = F.coalesce(own, F.col("expected"))
+        more = F.coalesce(F.log10(own / F.col("expected") / F.col("spread")), F.lit(0.0))
+        chances = stored(rows.join(states, "context", "left").select("words", chance.alias("chance"), more.alias("more")), "chances")
+        add(chances.where("more <> 0"), F.col("more"))
+    summed = reduce(DataFrame.unionByName, values).groupBy("words").agg(*[F.sum(name).alias(name) for name in ("known", "base", "tree")])
+    return summed.join(counts.select("words", "n"), "words")
+
+
+def suffix_tree_scores(
+    docs: DataFrame, depth: int = 3, least: int = 2, divergence: float = 0.02, common: float = 4e-6
+) -> DataFrame:
     """Log10 probability of every text by word counts alone and by the suffix tree.
 
     A-Z are lower-cased; tokens are words without ASCII white space and one
@@ -168,63 +146,53 @@ def suffix_tree_scores(docs: DataFrame, depth: int = 2, share: float = 4e-6, div
     ``train_tokens``, ``base_score`` from smoothed word counts, and ``score``
     from the tree. Null texts are empty; null ids and repeated rows are kept
     and scored alike; an empty table gives an empty result; other columns are
-    ignored. Words are told apart by 64-bit hashes.
+    ignored. Words and word sequences are told apart by 64-bit hashes.
+    Sequences that make up a share of ``common`` of the training tokens are
+    looked up in every task, all others by a join; the result is the same.
     """
-    spark = docs.sparkSession
-    words = stored(_counts(docs, None, 0, None).select("word", "n"), "word-counts")
+    longest = depth + 1
+    counts = stored(_counts(docs, longest).where((F.col("length") == 1) | (F.col("n") >= least)), "sequence-counts")
+    words = counts.where((F.col("length") == 1) & (F.col("words") != START))
     n_train, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     whole = n_train + 0.1 * (n_words + 1)
-    usual = words.where(F.col("n") >= max(1.0, share * n_train / 4)).toPandas().sort_values("word")
-    frequent, count = usual["word"].to_numpy(np.int64), usual["n"].to_numpy(np.int64)
-    root = np.r_[1.0, (count + 0.1) / whole]
-    levels: list[Level] = []
-    parents = None
-    for length in range(1, depth + 1):
-        rows = stored(_counts(docs, frequent, length, parents), "context-counts")
-        levels.append(_level(rows, max(2.0, share * n_train), root, levels, divergence))
-        pairs = rows.where((F.col("n") >= max(2.0, share * n_train)) & (F.col("word") > 0)).toPandas()
-        parents = np.sort(pairs["context"].to_numpy(np.int64) << BITS | pairs["word"].to_numpy(np.int64))
-    model = spark.sparkContext.broadcast((frequent, root, levels))
-    schema = (
-        "doc_id long, held_out boolean, n_tokens long, n_usual long, base double, tree double, "
-        "rare array<struct<word:long,times:int>>"
-    )
-    rare_type = pa.list_(pa.struct([("word", pa.int64()), ("times", pa.int32())]))
+    tree = stored(_tree(counts, whole, depth, divergence), "suffix-tree")
+    often = F.col("n") >= max(1.0, common * n_train)
+    usual = tree.where(often).toPandas().sort_values("words")
+    model = docs.sparkSession.sparkContext.broadcast([usual[name].to_numpy() for name in ("words", "known", "base", "tree")])
+    schema = "doc_id long, held_out boolean, n_tokens long, known long, base double, tree double, rare array<struct<words:long,times:int>>"
+    rare_type = pa.list_(pa.struct([("words", pa.int64()), ("times", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, chances, states = model.value
+        usual, *values = model.value
         for batch in batches:
             for ids, texts in _parts(batch):
-                hashes, sizes = tokens(texts)
-                place, there = _find(known, hashes)
-                numbers = np.where(there, place + 1, 0)
-                contexts = [_contexts(numbers, sizes, length) for length in range(1, len(states) + 1)]
-                starts = np.cumsum(sizes) - sizes
-                base = np.add.reduceat(np.log10(chances[numbers]), starts)
-                tree = np.add.reduceat(np.log10(probability(states, chances, contexts, numbers)), starts)
-                usual_tokens = np.add.reduceat(there.astype(np.int64), starts)
-                row = np.repeat(np.arange(len(ids)), sizes)[~there]
-                order = np.lexsort((hashes[~there], row))
-                row, word = row[order], hashes[~there][order]
-                first = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (word[1:] != word[:-1])][: len(row)])
+                sums, rare, sizes = np.zeros((3, len(ids))), [], None
+                for found, _, _, text in _sequences(texts, longest):
+                    sizes = np.bincount(text, minlength=len(ids)) - 1 if sizes is None else sizes
+                    place, there = _find(usual, found)
+                    for total, value in zip(sums, values):
+                        total += np.bincount(text[there], value[place[there]], len(ids))
+                    rare.append((text[~there], found[~there]))
+                row, found = (np.concatenate(part) for part in zip(*rare))
+                order = np.lexsort((found, row))
+                row, found = row[order], found[order]
+                first = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (found[1:] != found[:-1])][: len(row)])
                 times = np.diff(np.r_[first, len(row)]).astype(np.int32)
                 offsets = np.searchsorted(row[first], np.arange(len(ids) + 1)).astype(np.int32)
-                rare = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(word[first]), pa.array(times)], ["word", "times"]))
+                lists = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(found[first]), pa.array(times)], ["words", "times"]))
                 yield pa.record_batch({
-                    "doc_id": pa.array(ids, pa.int64()), "held_out": [held_out(doc_id) for doc_id in ids], "n_tokens": sizes,
-                    "n_usual": usual_tokens, "base": base, "tree": tree, "rare": rare.cast(rare_type),
+                    "doc_id": pa.array(ids, pa.int64()), "held_out": [held_out(doc_id) for doc_id in ids], "n_tokens": sizes.astype(np.int64),
+                    "known": sums[0].astype(np.int64), "base": sums[1], "tree": sums[2], "rare": lists.cast(rare_type),
                 })
 
     scored = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema), "scores")
     scored = scored.withColumn("row", F.monotonically_increasing_id())
-    rare = scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.times")
-    counted = rare.join(words.where(F.col("n") < max(1.0, share * n_train / 4)), "word")
-    log_known = F.log10((F.col("n") + 0.1) / F.lit(0.1))  # over a word never seen
-    sums = counted.groupBy("row").agg(F.sum("times").alias("seen"), F.sum(F.col("times") * log_known).alias("more"))
-    unseen = (F.col("n_tokens") - F.col("n_usual")) * F.lit(float(np.log10(0.1 / whole)) if whole else 0.0)
-    extra = unseen + F.coalesce("more", F.lit(0.0))
-    return scored.join(stored(sums, "rare-words"), "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_usual") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-        F.lit(n_train).cast("long").alias("train_tokens"), (F.col("base") + extra).alias("base_score"),
-        (F.col("tree") + extra).alias("score"),
+    rare = scored.select("row", F.explode("rare").alias("r")).select("row", "r.words", "r.times")
+    names = ("known", "base", "tree")
+    sums = rare.join(tree.where(~often), "words").groupBy("row").agg(*[F.sum(F.col("times") * F.col(name)).alias(f"more_{name}") for name in names])
+    unseen = F.col("n_tokens") * F.lit(float(np.log10(0.1 / whole)))
+    known, base, score = (F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in names)
+    return scored.join(stored(sums, "rare-sequences"), "row", "left").select(
+        "doc_id", "held_out", "n_tokens", known.cast("long").alias("n_known"), F.lit(n_train).cast("long").alias("train_tokens"),
+        (base + unseen).alias("base_score"), (score + unseen).alias("score"),
     )
