@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 1
 #: Names of licenses, each with its label.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Fixed wordings of common notices. [[ ]] encloses optional wording; {{n}}
+#: Fixed wordings of common short notices; ``whole_texts`` has whole licenses. [[ ]] encloses optional wording; {{n}}
 #: stands for up to n words of any kind, such as a name or a year.
 TEMPLATES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software "
@@ -32,6 +33,24 @@ TEMPLATES = {
     "all-rights-reserved": "copyright [[c]] {{8}} all rights reserved",
 }
 
+#: Notices that only open a license, with that license: alone they are a part of its wording.
+OPENINGS = {"mit-grant": "mit-text", "bsd-grant": "bsd-2-clause-text"}
+
+
+def whole_texts() -> dict[str, str]:
+    """Templates of whole license texts, from the files of the package."""
+    found = (file for file in files(__package__).joinpath("license_texts").iterdir() if file.name.endswith(".txt"))
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in sorted(found, key=lambda file: file.name)}
+
+
+def compile_notices(templates: dict[str, str]) -> list[Automaton]:
+    """Automata of all templates; an opening is measured against its whole license."""
+    machines = {label: compile_template(label, template) for label, template in templates.items()}
+    for opening, whole in OPENINGS.items():
+        if opening in machines and whole in machines:
+            machines[opening].n_words = machines[whole].n_words
+    return list(machines.values())
+
 
 @dataclass
 class Automaton:
@@ -127,20 +146,21 @@ def scan(text: str | None, names: list[Automaton], templates: list[Automaton]) -
     return len(words), len(places), *ends, ",".join(sorted(labels)), ",".join(sorted(more)), score
 
 
-def license_scan(docs: DataFrame, names: dict[str, str] = NAMES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
-    """License names and notices in every text.
+def license_scan(docs: DataFrame, names: dict[str, str] = NAMES, templates: dict[str, str] | None = None) -> DataFrame:
+    """License names, short notices and whole license texts in every text.
 
     A template matches where all its mandatory words follow one another in
     order; optional regions may be missing, replaceable ones hold anything up
     to their length. Returns ``n_words``, the number of places of license
     names (``n_base``) with the first and last place, ``base_labels`` from the
     names, ``labels`` with those of the notices too, and ``score``: the
-    largest share of a matched template's wording, optional parts included.
+    largest share of a matched template's wording, optional parts included; the
+    opening sentence of a license counts as its share of the whole license.
     Null and empty texts match nothing; null ids and repeated rows are kept;
     an empty table gives an empty result; other columns are ignored.
     """
     by_name = [compile_template(label, name) for name, label in names.items()]
-    by_notice = [compile_template(label, template) for label, template in templates.items()]
+    by_notice = compile_notices(TEMPLATES | whole_texts() if templates is None else templates)
     schema = (
         "doc_id long, n_words long, n_base long, first_word long, last_word long, "
         "base_labels string, labels string, score double"
