@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playerpulse.llm import licenses, mixing, near_vectors, packing, quality, repeats, secrets, simhash, suffix_tree, token_counts
+from playerpulse.llm import (
+    fill_in_middle, licenses, line_dedup, merkle, mixing, near_vectors, packing, quality, repeats, secrets, simhash, suffix_tree, token_counts,
+)
 from playerpulse.llm.store import read_table
 from playerpulse.llm.tokens import tokenizer_file
 
@@ -57,3 +60,30 @@ def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document once 400-byte strings found elsewhere are removed."""
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=400)
+
+
+def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without lines that an other, newer one of three or more holds."""
+    kept = line_dedup.drop_common_lines(read_table(spark, tables_dir, "documents"), min_chars=20, min_docs=3)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proof of every document's place in the dataset, tried on partly damaged copies.
+
+    Where the checksum of the id is even, the copy lost its line feeds; its
+    leaf must lead to the root only if it had none.
+    """
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copy = merkle.leaf_digest(text=F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text")))
+    proofs = merkle.manifest(read_table(spark, tables_dir, "documents"), fanout=3, also={"copy": copy})
+    proofs = proofs.withColumn("folded_root", merkle.recomputed_root(F.col("copy"), F.col("path")))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", merkle.siblings_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of all documents rearranged for filling in the middle, and of the texts restored."""
+    return fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents"), seed=7).drop("output")
