@@ -6,10 +6,14 @@ Examples::
     python -m playerpulse dau --tables /data/logs --run-date 2024-01-21 --target /data/stats/dau
     python -m playerpulse backfill --metric wau --tables /data/logs --target /data/stats/wau
     python -m playerpulse requested --tables /data/logs --target /data/stats --max-steps 10
+    python -m playerpulse daily --logins-table games.log_login --registrations-table games.log_register \\
+        --run-date 2024-01-21 --target /data/stats
     python -m playerpulse rollup --tables /data/logs --target /data/rollup --first 2024-01-18 --last 2024-01-20
 
 ``--tables`` is a folder holding ``log_login.parquet``, ``log_register.parquet``
-and, for backfills, ``run_requests.parquet``.
+and, for backfills, ``run_requests.parquet``; a job whose logs are named in
+the catalog does without it. ``daily`` shows each metric's source count and
+first rows before it writes them.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from playerpulse.jobs import backfill_jobs, incremental, metric_jobs, table_jobs
+from playerpulse.jobs import backfill_jobs, catalog_jobs, incremental, metric_jobs, table_jobs
 from playerpulse.plans.metrics import METRIC_NAMES
 from playerpulse.plans.rollup import ROLLUP_SCHEMA
 from playerpulse.session import run_folder
@@ -29,7 +33,7 @@ from playerpulse.sources.tables import read_logins, read_registers, read_run_req
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="playerpulse", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=[*METRIC_NAMES, "daily", "backfill", "requested", "rollup"])
-    parser.add_argument("--tables", required=True, help="folder of <table>.parquet logs")
+    parser.add_argument("--tables", help="folder of <table>.parquet logs")
     parser.add_argument("--target", help="output table folder (a folder of tables for daily/requested)")
     parser.add_argument("--run-date", help="run date, YYYY-MM-DD; the metrics report on the days before it")
     parser.add_argument("--metric", choices=METRIC_NAMES, help="metric of a backfill")
@@ -47,15 +51,19 @@ def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
 
     spark = SparkSession.builder.appName(f"playerpulse-{args.job}").getOrCreate()
-    if args.logins_rollup:
-        logins = spark.read.schema(ROLLUP_SCHEMA).parquet(args.logins_rollup)
-    else:
-        logins = spark.table(args.logins_table) if args.logins_table else read_logins(spark, args.tables)
-    registers = spark.table(args.registrations_table) if args.registrations_table else read_registers(spark, args.tables)
 
     def needed(option: str) -> str:
         return getattr(args, option) or parser.error(f"--{option.replace('_', '-')} is required")
 
+    if args.logins_rollup:
+        logins = spark.read.schema(ROLLUP_SCHEMA).parquet(args.logins_rollup)
+    else:
+        logins = spark.table(args.logins_table) if args.logins_table else read_logins(spark, needed("tables"))
+    if args.registrations_table:
+        registers = spark.table(args.registrations_table)
+    else:
+        registers = None if args.job == "rollup" else read_registers(spark, needed("tables"))
+
     if args.job == "rollup":
         if args.logins_rollup:
             parser.error("a rollup is made from the login log, not from --logins-rollup")
@@ -66,11 +74,11 @@ def main(argv: list[str] | None = None) -> None:
         result.show()
     elif args.job == "daily":
         root = args.target or run_folder(spark, "daily")
-        metric_jobs.write_all_metrics(logins, registers, needed("run_date"), root).show()
+        catalog_jobs.run_metrics_with_preview(logins, registers, needed("run_date"), root).show()
     elif args.job == "backfill":
-        backfill_jobs.run_backfill(spark, needed("metric"), args.tables, args.target, logins, registers)
+        backfill_jobs.run_backfill(spark, needed("metric"), needed("tables"), args.target, logins, registers)
     else:
-        requests = read_run_requests(spark, args.tables)
+        requests = read_run_requests(spark, needed("tables"))
         ledger = incremental.run_requested_units(
             spark, logins, registers, requests, needed("target"), max_steps=args.max_steps
         )

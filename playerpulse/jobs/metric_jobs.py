@@ -14,6 +14,7 @@ day used throughout this project's examples and tests.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -45,11 +46,13 @@ def compute_and_write(
     registers: DataFrame,
     run_date: DateLike,
     target: str,
+    before_write: Callable[[DataFrame], None] | None = None,
 ) -> tuple[DataFrame, int]:
     """Compute metric ``name`` for ``run_date`` and append it to ``target``.
 
     The rows go to the run date's partition of the table, the layout that
     backfills and requested runs use too, so all may share one target.
+    ``before_write`` is called with the computed result first.
 
     Returns the result, computed once into the checkpoint folder, and the
     number of rows written: 0 when the result was empty and nothing was
@@ -59,6 +62,8 @@ def compute_and_write(
     if name == "retention":
         result = drop_null_fields(result)
     result = materialize(result)
+    if before_write is not None:
+        before_write(result)
     n = write_unless_empty(result, f"{target}/run_date={to_date_value(run_date)}", materialized=True)
     log.info("%s run_date=%s rows_written=%d target=%s", name, run_date, n, target)
     return result, n

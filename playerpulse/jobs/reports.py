@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playerpulse.plans import activity, approx, churn, forecast, quality, users
+from playerpulse.plans import activity, approx, audience, churn, forecast, players, quality, shifts, users
 from playerpulse.schemas import LOGIN_SCHEMA
 from playerpulse.session import run_folder
 from playerpulse.sinks.tables import read_back
@@ -185,3 +185,43 @@ def activation_within_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dau_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Game-days whose DAU departs more than three deviations from the previous four weeks."""
     return activity.dau_anomalies(read_logins(spark, tables_dir))
+
+
+def login_country_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every login with the country its user was registered in at that moment."""
+    return players.login_country_as_of(read_logins(spark, tables_dir), read_registers(spark, tables_dir))
+
+
+def player_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players in five groups by how often, how intensely and how recently they log in."""
+    return players.player_segments(read_logins(spark, tables_dir), 5)
+
+
+def player_lifetime_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each monthly registration cohort still playing after N days."""
+    return players.player_lifetime_curves(read_logins(spark, tables_dir), read_registers(spark, tables_dir))
+
+
+def login_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every unbroken run of daily logins per player."""
+    return players.login_streaks(read_logins(spark, tables_dir))
+
+
+def active_users_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly active users with every subtotal over environment, game, country and platform."""
+    return audience.active_users_cube(read_logins(spark, tables_dir), read_registers(spark, tables_dir))
+
+
+def game_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players that each pair of games shares per calendar month."""
+    return audience.game_audience_overlap(read_logins(spark, tables_dir))
+
+
+def dau_completeness_by_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of a day's users a run sees one, two, three or seven days later."""
+    return audience.dau_completeness_by_delay(read_logins(spark, tables_dir))
+
+
+def dau_lasting_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates on which a game's daily active users change level or trend for good."""
+    return shifts.dau_lasting_shifts(read_logins(spark, tables_dir))

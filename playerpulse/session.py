@@ -47,3 +47,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it from there.
+
+    For one side of a join whose other side has hot keys: adaptive execution
+    splits a hot partition only where both sides come straight from a
+    shuffle of a scan, not from an aggregate or a checkpoint that is
+    partitioned already.
+    """
+    folder = run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

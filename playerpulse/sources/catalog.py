@@ -7,6 +7,7 @@ an explicit location so that its tables live in shared storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _quote(name: str) -> str:
@@ -56,3 +57,15 @@ def save_bucketed_table(
         .saveAsTable(name)
     )
     return name
+
+
+def name_files(spark: SparkSession, database: str, table: str, path: str, schema: StructType) -> bool:
+    """Declare Parquet files as ``database.table`` where they lie.
+
+    A table that exists is left as it is; returns whether a new one was made.
+    """
+    name = f"{_quote(database)}.{_quote(table)}"
+    if spark.catalog.tableExists(name):
+        return False
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+    return True

@@ -9,8 +9,8 @@ import os
 import pytest
 
 from helpers import duck, norm
-from playerpulse.jobs import backfill_jobs, incremental, log_views, metric_jobs, reports, table_jobs
-from playerpulse.plans import activity, backfill, metrics, quality, rollup, users
+from playerpulse.jobs import backfill_jobs, catalog_jobs, erasure, incremental, log_views, metric_jobs, reports, table_jobs
+from playerpulse.plans import activity, audience, backfill, metrics, players, quality, rollup, users
 
 
 def _metric(name, run_date):
@@ -80,6 +80,12 @@ CASES["dau_anomalies"] = (reports.dau_anomalies, activity.DAU_ANOMALIES_SQL)
 CASES["user_day_rollup"] = (table_jobs.user_day_rollup, rollup.USER_DAY_ROLLUP_SQL)
 for _name in ["login_log_validation", "registration_log_validation", "dedupe_login_log", "late_login_rows"]:
     CASES[_name] = (getattr(reports, _name), getattr(quality, _name.upper() + "_SQL"))
+for _name in ["login_country_as_of", "player_lifetime_curves", "login_streaks"]:
+    CASES[_name] = (getattr(reports, _name), getattr(players, _name.upper() + "_SQL"))
+for _name in ["active_users_cube", "game_audience_overlap", "dau_completeness_by_delay"]:
+    CASES[_name] = (getattr(reports, _name), getattr(audience, _name.upper() + "_SQL"))
+CASES["erase_users"] = (erasure.erase_users, erasure.ERASE_USERS_SQL)
+CASES["catalog_metrics_run"] = (catalog_jobs.catalog_metrics_run, catalog_jobs.catalog_metrics_run_sql())
 
 TABLE_SETS = ["sf0.01", "odd"]
 
