@@ -21,7 +21,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse.llm.components import connected_components
@@ -60,16 +60,18 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(shingles)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row; the fingerprint is a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4, *also: str) -> DataFrame:
+    """``(doc_id, fingerprint)`` of every row, and the columns ``also``; the fingerprint is a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch["text"]), np.uint64, len(batch))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": pa.array(prints.view(np.int64))})
+            columns = {"doc_id": batch["doc_id"], "fingerprint": pa.array(prints.view(np.int64))}
+            yield pa.record_batch(columns | {name: batch[name] for name in also})
 
-    ids = docs.select(F.col("doc_id").cast("long"), "text")
-    return ids.mapInArrow(run, "doc_id long, fingerprint long")
+    ids = docs.select(F.col("doc_id").cast("long"), "text", *also)
+    fields = ["doc_id long", "fingerprint long", *[f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in also]]
+    return ids.mapInArrow(run, ", ".join(fields))
 
 
 @cache
@@ -194,18 +196,29 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 4, max_bits: in
     )
 
 
-def first_of_each_class(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` that name their near-duplicate class, all columns kept.
+def file_row() -> Column:
+    """Names a row of a table that is read straight from Parquet files."""
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
-    One row stays for each class, also where an id is repeated; a class
-    without any id keeps its rows.
+
+def first_of_each_class(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, row: Column | None = None) -> DataFrame:
+    """One row of each near-duplicate class, all columns kept.
+
+    The row with the smallest ``doc_id`` stays, one without an id only if
+    its class has no other; of several with that id, any one. Documents that
+    share an id but not a class are told apart. ``row`` is a column that
+    names each row and never changes, such as ``file_row()``; without it
+    ``docs`` are written once and the rows of the copy are named.
     """
-    classes = near_duplicate_classes(docs, shingle_words, max_bits)
-    named = classes.where("doc_id = component_id").groupBy(F.col("doc_id").alias("kept_id")).count()
-    kept = stored(named.select("kept_id", (F.col("count") > 1).alias("repeated")), "kept")
-    once, more = kept.where("not repeated"), kept.where("repeated")
-    own = docs["doc_id"]
-    result = docs.join(once, own == once["kept_id"], "left_semi").unionByName(docs.where(own.isNull()))
-    if not more.isEmpty():
-        result = result.unionByName(docs.join(more, own == more["kept_id"], "left_semi").dropDuplicates(["doc_id"]))
-    return result
+    if row is None:
+        docs, row = stored(docs, "documents"), file_row()
+    named = docs.select("doc_id", "text", row.alias("row"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    marked = fingerprints(named, shingle_words, "row").groupBy("fingerprint").agg(F.min(order).alias("first"))
+    distinct = stored(marked, "distinct-fingerprints")
+    roots = connected_components(near_links(distinct, max_bits))
+    linked = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
+    firsts = linked.groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first")["row"].alias("kept_row"))
+    # Always a merge join: the kept rows grow with the documents, and so does the shuffle.
+    kept = stored(firsts.select("kept_row"), "kept").hint("merge")
+    return docs.withColumn("_row", row).join(kept, F.col("_row") == F.col("kept_row"), "left_semi").drop("_row")
