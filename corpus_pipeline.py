@@ -23,8 +23,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate class."""
-    return simhash.first_of_each_class(docs, shingle_words=4, max_bits=4)
+    """One document of each near-duplicate class; ``docs`` are read from files."""
+    return simhash.first_of_each_class(docs, shingle_words=4, max_bits=4, row=simhash.file_row())
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
