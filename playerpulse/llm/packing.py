@@ -62,54 +62,86 @@ def best_fit(lengths: np.ndarray, size: int) -> np.ndarray:
     return bins
 
 
-def empty_bins(lengths: np.ndarray, bins: np.ndarray, size: int, effort: int = 300) -> np.ndarray:
+def empty_bins(lengths: np.ndarray, bins: np.ndarray, size: int) -> np.ndarray:
     """Local search that empties underfull bins by moves and exchanges.
 
     Starting with the emptiest, a bin moves an item to a fuller one, or
     exchanges it there for one shorter item, or for two (next to each other
     by length) that are shorter together. Every step makes the fuller bin
     fuller still, so the sum of squared fills rises and the search ends:
-    when the bins are as few as the lengths allow, no step is left, or
-    ``effort`` bins have been searched for a step.
+    when the bins are as few as the lengths allow, or when no bin has a step
+    left.
     """
     bins = bins.copy()
     fill = np.bincount(bins, lengths).astype(np.int64)
     least = max(-(-int(lengths.sum()) // size), np.count_nonzero(2 * lengths > size))
+    held = [set() for _ in fill]
+    for item, of in enumerate(bins.tolist()):
+        held[of].add(item)
+    offers, stuck = None, 0
     while np.count_nonzero(fill) > least:
-        for low in np.argsort(fill, kind="stable")[np.count_nonzero(fill == 0) :]:
-            effort -= 1
-            step = _best_step(lengths, bins, fill, size, low) if effort >= 0 else None
-            if step is not None or effort < 0:
-                break
-        if step is None:
+        if offers is None:
+            offers, lows = _Offers(lengths, bins, fill, size), np.argsort(fill, kind="stable")
+            lows = lows[fill[lows] > 0]
+        if stuck == len(lows):
             break
-        gained, item, other, back = step
-        bins[back] = low
-        bins[item] = other
-        fill[other] += gained
-        fill[low] -= gained
+        low = int(lows[stuck])
+        step = offers.best_step(held[low], low)
+        if step is None:
+            stuck += 1
+            continue
+        item, other, back = step
+        for moved, source, target in [(item, low, other), *((one, other, low) for one in back)]:
+            held[source].remove(moved)
+            held[target].add(moved)
+            bins[moved] = target
+            fill[source] -= lengths[moved]
+            fill[target] += lengths[moved]
+        offers, stuck = None, 0
     return bins
 
 
-def _best_step(lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, size: int, low: int) -> tuple | None:
-    """Tokens gained by a bin no emptier than ``low``, the item it takes, its number, the items it gives."""
-    room = np.where(fill >= fill[low], size - fill, 0)
-    room[low] = 0
-    order = np.lexsort((lengths, bins))
-    order = order[room[bins[order]] > 0]
-    if not len(order):
-        return None
-    held, of = lengths[order], bins[order]
-    pairs = np.where(of[1:] == of[:-1], held[1:] + held[:-1], size + 1)
-    best = None
-    for item in np.flatnonzero(bins == low):
-        for back, width in ((0 * held, 0), (held, 1), (pairs, 2)):
-            gain = lengths[item] - back
-            gain = np.where(gain <= room[of[: len(gain)]], gain, 0)
-            at = int(np.argmax(gain)) if len(gain) else 0
-            if len(gain) and gain[at] > (best[0] if best else 0):
-                best = (int(gain[at]), item, int(of[at]), order[at : at + width])
-    return best
+class _Offers:
+    """What each bin could give back for an item, in order of the room it has.
+
+    An offer is nothing, one item, or two items next to each other by
+    length. For each length given back only the offer of the bin with the
+    most room matters, so one table over lengths answers for all bins.
+    """
+
+    def __init__(self, lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, size: int) -> None:
+        order = np.lexsort((lengths, bins))
+        of, long = bins[order], lengths[order]
+        pair = np.flatnonzero(of[1:] == of[:-1])
+        open_bins = np.flatnonzero(fill)
+        owner = np.concatenate((open_bins, of, of[pair]))
+        given = np.concatenate((np.zeros(len(open_bins), np.int64), long, long[pair] + long[pair + 1]))
+        first = np.concatenate((np.full(len(open_bins), -1), order, order[pair]))
+        second = np.concatenate((np.full(len(open_bins) + len(of), -1), order[pair + 1]))
+        self.rank = np.empty(len(fill), np.int64)
+        self.rank[np.argsort(-fill, kind="stable")] = np.arange(len(fill))  # the fullest bin first
+        by_rank = np.argsort(self.rank[owner], kind="stable")
+        self.owner, self.given, self.first, self.second = owner[by_rank], given[by_rank], first[by_rank], second[by_rank]
+        self.ranks, self.room = self.rank[self.owner], size - fill[self.owner]
+        self.lengths, self.size = lengths, size
+
+    def best_step(self, items: set[int], low: int) -> tuple[int, int, list[int]] | None:
+        """The item of bin ``low`` that a fuller bin gains most by, that bin, and what it gives back."""
+        upto = int(np.searchsorted(self.ranks, self.rank[low]))
+        offer = np.full(self.size + 1, -1)
+        offer[self.given[:upto]] = np.arange(upto)  # the last one has the most room
+        reach = np.where(offer >= 0, np.arange(self.size + 1) + self.room[offer], 0)
+        best, gain = None, 0
+        for item in sorted(items):
+            length = int(self.lengths[item])
+            fits = reach[:length] >= length
+            back = int(np.argmax(fits))
+            if fits[back] and length - back > gain:
+                best, gain = (item, int(offer[back])), length - back
+        if best is None:
+            return None
+        item, at = best
+        return item, int(self.owner[at]), [int(part[at]) for part in (self.first, self.second) if part[at] >= 0]
 
 
 def pack(docs: DataFrame, tokenizer_content: str, size: int = 2048, end_id: int = 0, group: int = 20_000) -> DataFrame:

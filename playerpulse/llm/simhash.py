@@ -1,15 +1,22 @@
 """Near-duplicate texts by SimHash, found through Golay-code fuzzy hashing.
 
-A text's 64-bit fingerprint is cut into three segments. Two fingerprints
-that differ in at most four bits either agree in a whole segment, or two
-of their segments differ in exactly one bit each (more would need five).
-The first kind meets on the segment's value. For the second kind each
-segment is read as a word of the binary Golay code of length 23, in which
-every word lies within three bits of exactly one codeword: a word of even
-parity gives the index of its own codeword, one of odd parity the indices
-of all codewords its one-bit neighbours decode to. Words one bit apart have
-opposite parity, so they always share an index. Every pair that meets is
-verified by its number of differing bits.
+A text's 64-bit fingerprint is cut into three segments. Each is read as a
+word of the binary Golay code of length 23, in which every word lies within
+three bits of exactly one codeword, whose index stands for the word and its
+neighbourhood. Two fingerprints that differ in at most four bits are of one
+of two kinds.
+
+Either they agree in a whole segment; then one of the other two differs in
+two bits at most, and both of its words have a common one-bit neighbour.
+Such pairs meet on the equal segment's value together with an index that
+the neighbours decode to. The value alone would not do: it has 21 bits, so
+in a large corpus nearly all pairs that share it are far apart.
+
+Or two of their segments differ in exactly one bit each (more would need
+five). Such pairs meet on the indices of both segments: a word of even
+parity gives its own, one of odd parity all that its one-bit neighbours
+decode to. Words one bit apart have opposite parity, so they always share
+an index. Every pair that meets is verified by its number of differing bits.
 """
 
 from __future__ import annotations
@@ -98,27 +105,34 @@ def golay_index(words: np.ndarray) -> np.ndarray:
     return (words ^ _golay_leaders()[_syndrome(words)]) >> 11
 
 
-def _segment_indices(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and codeword indices: one for even words, all near ones for odd."""
-    odd = np.bitwise_count(words) & 1 == 1
-    rows = np.flatnonzero(odd)
-    near = np.stack([golay_index(words[rows] ^ (1 << bit)) for bit in range(23)], axis=1)
-    packed = np.unique((rows[:, None] << 12 | near).ravel())
-    even = np.flatnonzero(~odd)
-    return np.concatenate((even, packed >> 12)), np.concatenate((golay_index(words[even]), packed & 4095))
+def _near_indices(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and the codeword indices that each word's one-bit neighbours decode to."""
+    near = np.stack([golay_index(words ^ (1 << bit)) for bit in range(23)], axis=1)
+    packed = np.unique((np.arange(len(words))[:, None] << 12 | near).ravel())
+    return packed >> 12, packed & 4095
 
 
 def meeting_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys on which near fingerprints meet: row numbers, keys and sides.
 
-    Side 2 meets side 2 (an equal segment); side 0 meets side 1 (segments
-    of opposite parity).
+    Side 2 meets side 2 (an equal segment, whose number is the second
+    to fourth bit of the key); side 0 meets side 1 (segments of opposite
+    parity).
     """
     words = [(prints >> np.uint64(at) & np.uint64((1 << width) - 1)).astype(np.int64) for at, width in SEGMENTS]
-    rows = [np.arange(len(prints))] * 3
-    keys = [word << 3 | number for number, word in enumerate(words)]
-    sides = [np.full(len(prints), 2)] * 3
-    indices = [_segment_indices(word) for word in words]
+    near = [_near_indices(word) for word in words]
+    rows, keys, sides = [], [], []
+    for equal, word in enumerate(words):
+        for order, other in enumerate(number for number in range(3) if number != equal):
+            row, code = near[other]
+            rows.append(row)
+            keys.append((word[row] << 12 | code) << 4 | equal << 1 | order)
+            sides.append(np.full(len(row), 2))
+    odd = [np.bitwise_count(word) & 1 == 1 for word in words]
+    indices = []
+    for word, is_odd, (row, code) in zip(words, odd, near):
+        even = np.flatnonzero(~is_odd)
+        indices.append((np.concatenate((even, row[is_odd[row]])), np.concatenate((golay_index(word[even]), code[is_odd[row]]))))
     for number, (i, j) in enumerate(combinations(range(3), 2)):
         (row_i, code_i), (row_j, code_j) = indices[i], indices[j]
         by_row = np.argsort(row_j, kind="stable")
@@ -129,9 +143,9 @@ def meeting_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
         step = np.arange(len(left)) - np.repeat(np.cumsum(times) - times, times)
         right = by_row[first[row_i[left]] + step]
         row = row_i[left]
-        parity_i, parity_j = (np.bitwise_count(words[s][row]).astype(np.int64) & 1 for s in (i, j))
+        parity_i, parity_j = odd[i][row].astype(np.int64), odd[j][row].astype(np.int64)
         rows.append(row)
-        keys.append(((code_i[left] << 12 | code_j[right]) << 1 | (parity_i ^ parity_j)) << 3 | 3 + number)
+        keys.append(((code_i[left] << 12 | code_j[right]) << 1 | (parity_i ^ parity_j)) << 4 | 6 + number)
         sides.append(parity_i)
     return np.concatenate(rows), np.concatenate(keys), np.concatenate(sides)
 
@@ -140,8 +154,8 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """Pairs ``(a, b)`` of different fingerprints at most ``max_bits`` bits apart.
 
     ``prints`` has one row per fingerprint. Pairs agreeing in a segment are
-    taken at the first such segment only, so a pair appears at most three
-    times before repeats are dropped.
+    taken at the first such segment only, so a pair appears a few times at
+    most before repeats are dropped.
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("three segments find pairs up to 4 bits apart")
@@ -159,7 +173,7 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     right = keys.where("side <> 0").select(F.col("key").alias("key_b"), F.col("side").alias("side_b"), F.col("print").alias("b"))
     differ = F.col("a").bitwiseXOR(F.col("b"))
     part = [F.bit_count(differ.bitwiseAND(F.lit(((1 << width) - 1) << at if at < 42 else -1 << at))) for at, width in SEGMENTS]
-    number = F.col("key").bitwiseAND(F.lit(7))
+    number = F.shiftright("key", 1).bitwiseAND(F.lit(7))
     first_equal = F.when(part[0] == 0, 0).when(part[1] == 0, 1).when(part[2] == 0, 2)
     met = F.when(
         F.col("side_a") == 2, (F.col("side_b") == 2) & (F.col("a") < F.col("b")) & (first_equal == number)

@@ -72,6 +72,23 @@ def test_local_search_moves_and_exchanges():
     assert np.bincount(found, lengths).max() <= 10
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.integers(1, 30), min_size=2, max_size=40))
+def test_local_search_ends_only_without_a_step(lengths):
+    sizes = np.array(lengths)
+    bins = empty_bins(sizes, np.arange(len(sizes)) // 2 if max(lengths) <= 15 else np.arange(len(sizes)), 30)
+    fill = np.bincount(bins, sizes)
+    assert fill.max() <= 30
+    if np.count_nonzero(fill) == max(-(-sizes.sum() // 30), np.count_nonzero(2 * sizes > 30)):
+        return
+    for item, low in enumerate(bins):
+        for other in set(bins) - {low}:
+            held = np.sort(sizes[bins == other])
+            for back in [0, *held, *(held[1:] + held[:-1])]:
+                gain = sizes[item] - back
+                assert gain <= 0 or fill[other] <= fill[low] or fill[other] + gain > 30
+
+
 def test_packing_keeps_every_token_once(documents, tokenizer_json, library):
     rows = [(i, t) for i, t in enumerate(TEXTS * 3)] + [(3, TEXTS[3])]
     found = pack(documents(rows), tokenizer_json, size=64, group=20).collect()
