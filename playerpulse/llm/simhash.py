@@ -178,7 +178,8 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     met = F.when(
         F.col("side_a") == 2, (F.col("side_b") == 2) & (F.col("a") < F.col("b")) & (first_equal == number)
     ).otherwise((F.col("side_b") == 1) & first_equal.isNull())
-    pairs = left.join(right, (F.col("key") == F.col("key_b")) & (F.bit_count(differ) <= max_bits) & met)
+    # The keys are many times larger than the table they are estimated from: never broadcast them.
+    pairs = left.join(right.hint("merge"), (F.col("key") == F.col("key_b")) & (F.bit_count(differ) <= max_bits) & met)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
