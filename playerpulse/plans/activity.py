@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from playerpulse.functions.dates import DateLike, date_col, event_date, to_date_value, within_days
 from playerpulse.operators.aggregates import distinct_users
 from playerpulse.operators.windows import expand_running_totals, trailing_distinct_counts
-from playerpulse.session import materialize
 
 SPAN_START = "2023-10-01"
 SPAN_END = "2024-03-31"
@@ -200,25 +199,6 @@ def top_users_by_logins(logins: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("game_id", "rank", "uid", "login_rows")
 
 
-def log_span(logins: DataFrame) -> tuple[dt.date, dt.date] | None:
-    """First and last day of a log, by its own dates; None without dated rows.
-
-    Stray dates do not count: 1970-01-01, which an unset clock sends, and
-    days with less than a hundredth of the median day's rows.
-    """
-    days = (
-        logins.where(F.col("created_dt").isNotNull())
-        .groupBy(event_date("created_dt").alias("day"))
-        .count()
-        .where(F.col("day") > F.lit(dt.date(1970, 1, 1)))
-    )
-    usual = materialize(days)
-    median = usual.agg(F.median("count")).first()[0]
-    if median is None:
-        return None
-    return tuple(usual.where(F.col("count") >= median / 100).agg(F.min("day"), F.max("day")).first())
-
-
 def possible_span(logins: DataFrame) -> tuple[dt.date, dt.date] | None:
     """First and last possible day of a log, however few rows they have.
 

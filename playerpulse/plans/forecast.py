@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse.functions.dates import DateLike, to_date_value, within_days
-from playerpulse.plans.activity import SPAN_END, calendar_days, daily_active, log_span
+from playerpulse.plans.activity import SPAN_END, calendar_days, daily_active, possible_span
 from playerpulse.session import materialize
 
 
@@ -34,7 +34,7 @@ def dau_forecast(
     Without ``last`` the forecast starts where the log ends. The trend is
     taken from the ``history_days`` before.
     """
-    span = log_span(logins) if last is None else None
+    span = possible_span(logins) if last is None else None
     last_d = to_date_value(last or (span[1] if span else SPAN_END))
     first_d = last_d - dt.timedelta(days=history_days - 1)
     window = within_days(logins.where(F.col("game_id").isNotNull()), first_d, last_d)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from playerpulse.functions.dates import DateLike, event_date, to_date_value, within_days
 from playerpulse.operators.joins import USER_KEYS
 from playerpulse.operators.windows import expand_running_totals, user_days
-from playerpulse.plans.activity import SPAN_END, SPAN_START, daily_active, log_span
+from playerpulse.plans.activity import SPAN_END, SPAN_START, daily_active, possible_span
 
 USER = ["game_id", "uid"]
 
@@ -228,7 +228,7 @@ def activation_within_days(
     with days to activation at most N. Unlike day-N retention, a login on
     any day of the window counts. ``last`` is the log's last day unless given.
     """
-    span = log_span(logins) if last is None else None
+    span = possible_span(logins) if last is None else None
     last_d = to_date_value(last or (span[1] if span else SPAN_END))
     cohorts = first_registration_day(registers).withColumnRenamed("first_reg", "cohort_date").alias("c")
     days = user_active_days(logins).alias("a")

@@ -14,7 +14,8 @@ checkpoint folder before they are checked, counted and written, so the
 plan behind them runs once and survives the loss of an executor. Before a
 partitioned write the rows are clustered by the partition columns, so each
 period is written as one file by one task rather than as a small file from
-every task.
+every task. A backfill has hundreds of small periods, and its time goes into
+opening files: those of a small result are dealt to all cores.
 """
 
 from __future__ import annotations
@@ -28,18 +29,29 @@ from pyspark.sql.types import StructType
 from playerpulse.session import materialize
 
 
-def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+# A result of fewer rows is small: adaptive execution would write it all in one task.
+SMALL_RESULT_ROWS = 1_000_000
+
+
+def _by_partition(df: DataFrame, partition_by: Sequence[str], rows: int | None) -> DataFrame:
+    """``df`` with the rows of each partition together; ``rows`` is their number if known."""
+    if rows is not None and rows < SMALL_RESULT_ROWS:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    return df.hint("rebalance", *partition_by)  # a large partition is split
+
+
+def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), rows: int | None = None) -> None:
     """Append ``df`` to the Parquet table at ``path``."""
     if partition_by:
-        df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+        _by_partition(df, partition_by, rows).write.mode("append").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("append").parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], rows: int | None = None) -> None:
     """Overwrite the partitions of ``path`` that ``df`` has rows for, only those."""
     (
-        df.hint("rebalance", *partition_by)  # one partition by value, but a large value is split
+        _by_partition(df, partition_by, rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -64,9 +76,9 @@ def write_unless_empty(
     n = kept.count()
     if n:
         if replace:
-            replace_partitions(kept, path, partition_by)
+            replace_partitions(kept, path, partition_by, n)
         else:
-            append(kept, path, partition_by)
+            append(kept, path, partition_by, n)
     return n
 
 
