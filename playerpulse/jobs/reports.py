@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playerpulse.plans import activity, approx, audience, churn, forecast, players, quality, shifts, users
+from playerpulse.plans import activity, approx, audience, churn, drivers, forecast, players, quality, shifts, users
 from playerpulse.schemas import LOGIN_SCHEMA
 from playerpulse.session import run_folder
 from playerpulse.sinks.tables import read_back
@@ -225,3 +225,8 @@ def dau_completeness_by_delay(spark: SparkSession, tables_dir: str) -> DataFrame
 def dau_lasting_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dates on which a game's daily active users change level or trend for good."""
     return shifts.dau_lasting_shifts(read_logins(spark, tables_dir))
+
+
+def retention_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly game, country, platform and early play each go with a return in week two."""
+    return drivers.retention_drivers(read_logins(spark, tables_dir), read_registers(spark, tables_dir))
