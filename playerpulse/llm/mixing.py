@@ -55,7 +55,8 @@ def mix(
     second hash, a shuffle over the whole table that gives the same order
     every time. Documents without a source form a source of their own (given
     weights name it ''). Null texts count as empty. Returns the columns of
-    ``docs``, and the number of the copy from 1 as ``copy_column`` if named.
+    ``docs``, and the number of the copy from 1 as ``copy_column`` if named,
+    which replaces a column of that name.
     Rows repeated in ``docs`` get the same number of copies each.
     """
     rates = repetition_rates(docs, weights, temperature, epochs)
@@ -66,4 +67,7 @@ def mix(
     each = copies.where("copies > 0").select("row", F.explode(F.expr("sequence(1, copies)")).alias("copy"))
     placed = each.withColumn("place", F.xxhash64(F.lit(seed + 1), "row.doc_id", "row.text", "copy"))
     shuffled = placed.repartition("place").sortWithinPartitions("place")
-    return shuffled.select("row.*", *([F.col("copy").alias(copy_column)] if copy_column else []))
+    if copy_column is None:
+        return shuffled.select("row.*")
+    same = [F.col(f"row.`{name}`") for name in docs.columns if name.lower() != copy_column.lower()]
+    return shuffled.select(*same, F.col("copy").alias(copy_column))
