@@ -101,27 +101,30 @@ def near_vector_classes(vectors: DataFrame, cosine: float = 0.98, block: int = 8
     folded to one before any comparison. A label's vectors are dealt into
     blocks of about ``block`` by hash, and each pair of blocks is one task,
     so a label of any size is split. Vectors of different lengths are not
-    compared. An empty table gives an empty result.
+    compared. A row without an id links and counts like any other, takes the
+    smallest id of its class, and is never kept. An empty table gives an empty
+    result.
     """
     whole = vectors.select(F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>").alias("v"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.col("label").isNotNull() & (F.size("v") > 0) & F.forall("v", finite) & F.exists("v", lambda x: x != 0)
     rows = stored(whole.withColumn("usable", F.coalesce(usable, F.lit(False))), "vectors")
     folded = rows.where("usable").groupBy("label", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    folded = stored(folded.where("id is not null"), "distinct-vectors")
+    # Written with its numbers, so every later read finds the same ones.
+    folded = stored(folded.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     sizes = folded.groupBy("label", F.size("v").alias("width")).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     dealt = folded.withColumn("width", F.size("v")).join(stored(sizes, "block-counts"), ["label", "width"])
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = dealt.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     pairs = dealt.select(
-        "label", "width", "id", "copies", "v", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+        "label", "width", "node", "copies", "v", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     )
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         units = np.stack(group["v"].to_numpy())
         units /= np.abs(units).max(axis=1, keepdims=True)
         units /= np.linalg.norm(units, axis=1, keepdims=True)
-        ids = group["id"].to_numpy()
+        nodes = group["node"].to_numpy()
         links = Links(units, group["copies"].to_numpy(), cosine)
         smallest = 1.5 * float(np.sqrt(2 - 2 * cosine))  # a tight group stays one leaf
         low, high = group["low"].iat[0], group["high"].iat[0]
@@ -129,14 +132,14 @@ def near_vector_classes(vectors: DataFrame, cosine: float = 0.98, block: int = 8
         trees = [cover_tree(units, side, 2.0, smallest) for side in sides if len(side)]
         if len(trees) == len(sides):
             links.walk(trees[0], trees[-1])
-        return pd.DataFrame({"id": ids, "links": links.count, "root": ids[links.root]})
-
-    found = stored(pairs.groupBy("label", "width", "low", "high").applyInPandas(run, "id long, links long, root long"), "links")
-    roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    first = stored(roots.groupBy(F.col("root").alias("of")).agg(F.min("node").alias("first")), "class-names")
-    named = roots.join(first, F.col("root") == F.col("of")).select("node", "first")
-    counted = found.groupBy("id").agg(F.sum("links").alias("links")).join(named, F.col("id") == F.col("node"), "left")
-    classes = folded.join(counted.drop("node"), "id").select(
+        return pd.DataFrame({"node": nodes, "links": links.count, "root": nodes[links.root]})
+
+    found = stored(pairs.groupBy("label", "width", "low", "high").applyInPandas(run, "node long, links long, root long"), "links")
+    roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    first = roots.join(folded.select("node", "id"), "node").groupBy(F.col("root").alias("of")).agg(F.min("id").alias("first"))
+    named = roots.join(stored(first, "class-names"), F.col("root") == F.col("of")).select("node", "first")
+    counted = found.groupBy("node").agg(F.sum("links").alias("links")).join(named, "node", "left")
+    classes = folded.join(counted, "node").select(
         F.col("label").alias("of_label"), F.col("v").alias("of_v"), F.coalesce("first", "id").alias("class_id"),
         (F.col("links") + F.col("copies") - 1).alias("n_links"),
     )

@@ -10,8 +10,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Each kind of n-gram (words, runs of four bytes) has so many hashed features.
+#: Each kind of n-gram (words, pairs of words, runs of four characters) has so many hashed features.
 BUCKETS = 1 << 15
+FEATURES = 3 * BUCKETS
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\r\v\f"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -49,12 +50,20 @@ def measures(text: bytes, words: list[bytes]) -> tuple[int, int, int, int, int]:
     )
 
 
-def ngrams(text: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers of a text's words and of its runs of four bytes."""
-    of_words = np.fromiter(map(crc32, words), np.uint32, len(words)) % BUCKETS
-    letters = np.frombuffer(text, np.uint8).astype(np.uint32)
-    runs = letters[:-3] | letters[1:-2] << 8 | letters[2:-1] << 16 | letters[3:] << 24 if len(letters) > 3 else letters[:0]
-    return of_words.astype(np.int64), (BUCKETS + ((runs * np.uint32(2654435761)) >> 17)).astype(np.int64)
+def _spread(values: np.ndarray, kind: int) -> np.ndarray:
+    """Feature numbers of one kind from 64-bit sums, by their highest product bits."""
+    return (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(49)).astype(np.int64) + kind * BUCKETS
+
+
+def ngrams(text: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Feature numbers of a text's words, pairs of neighbouring words and runs of four characters."""
+    single = np.fromiter(map(crc32, words), np.uint64, len(words))
+    pairs = single[:-1] * np.uint64(0x100000001B3) + single[1:]
+    letters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    runs = letters[:0]
+    if len(letters) > 3:  # a character has at most 21 bits, so three fit and the fourth is mixed in
+        runs = (letters[:-3] | letters[1:-2] << np.uint64(21) | letters[2:-1] << np.uint64(42)) + letters[3:] * np.uint64(0x100000001B3)
+    return _spread(single, 0), _spread(pairs, 1), _spread(runs, 2)
 
 
 @dataclass(frozen=True)
@@ -65,7 +74,7 @@ class QualityModel:
     slope: float = 1.0
     offset: float = 0.0
 
-    def probability(self, text: bytes, words: list[bytes]) -> float:
+    def probability(self, text: str, words: list[bytes]) -> float:
         """Calibrated probability that a text is of good quality."""
         raw = sum(float(self.weights[part].mean()) for part in ngrams(text, words) if len(part))
         return float(1 / (1 + np.exp(-np.clip(self.slope * raw + self.offset, -50, 50))))
@@ -79,8 +88,7 @@ def train(texts: list[str], good: list[int], steps: int = 60) -> QualityModel |
     labels = np.array(good, float)
     rows, columns, values = [], [], []
     for row, text in enumerate(texts):
-        raw = text.encode("utf-8")
-        for part in ngrams(raw, raw.split()):
+        for part in ngrams(text, text.encode("utf-8").split()):
             found, counts = np.unique(part, return_counts=True)
             rows.append(np.full(len(found), row))
             columns.append(found)
@@ -89,16 +97,16 @@ def train(texts: list[str], good: list[int], steps: int = 60) -> QualityModel |
     if len({*labels[fit]}) < 2 or len({*labels[~fit]}) < 2:
         return None
     row, column, value = map(np.concatenate, (rows, columns, values))
-    value = value / np.sqrt(np.bincount(column, value**2, 2 * BUCKETS) / len(texts))[column]
-    scale = np.zeros(2 * BUCKETS)
+    value = value / np.sqrt(np.bincount(column, value**2, FEATURES) / len(texts))[column]
+    scale = np.zeros(FEATURES)
     raw_value = np.concatenate(values)
     scale[column] = value / raw_value
-    weights, bias, speed = np.zeros(2 * BUCKETS), 0.0, np.zeros(2 * BUCKETS)
+    weights, bias, speed = np.zeros(FEATURES), 0.0, np.zeros(FEATURES)
     share = np.where(labels > 0, 0.5 / labels[fit].mean(), 0.5 / (1 - labels[fit].mean())) * fit
     for _ in range(steps):
         logits = np.bincount(row, value * weights[column], len(texts)) + bias
         error = share * (1 / (1 + np.exp(-np.clip(logits, -50, 50))) - labels)
-        slope = np.bincount(column, value * error[row], 2 * BUCKETS) / fit.sum() + 1e-4 * weights
+        slope = np.bincount(column, value * error[row], FEATURES) / fit.sum() + 1e-4 * weights
         speed = 0.9 * speed - 0.01 * slope
         weights, bias = weights + speed, bias - 0.1 * error.sum() / fit.sum()
     raw = np.bincount(row, value * weights[column], len(texts))[~fit]
@@ -144,7 +152,7 @@ def verdict(text: Column, model: QualityModel | None, spark, least: float = 0.1)
             words = raw.split()
             values = measures(raw, words)
             failed = len(words) < 20 or 100 * values[-1] > 30 * len(words)
-            kept = not failed and (shared.value is None or shared.value.probability(raw, words) >= least)
+            kept = not failed and (shared.value is None or shared.value.probability(value or "", words) >= least)
             rows.append((*values, failed, kept))
         return pd.DataFrame(rows, columns=[*MEASURES, "base_failed", "kept"])
 
