@@ -37,6 +37,8 @@ def _by_partition(df: DataFrame, partition_by: Sequence[str], rows: int | None)
     """``df`` with the rows of each partition together; ``rows`` is their number if known."""
     if rows is not None and rows < SMALL_RESULT_ROWS:
         return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        return df.repartition(*partition_by)  # the hint below is ignored then, as in batches of a stream with state
     return df.hint("rebalance", *partition_by)  # a large partition is split
 
 

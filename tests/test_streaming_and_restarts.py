@@ -77,6 +77,15 @@ def test_stream_restart_matches_batch(spark, kind):
     assert norm(got.select(*expected.columns).collect()) == norm(expected.collect())
 
 
+def test_stream_with_state_writes_each_day_as_one_file(spark):
+    root = run_folder(spark, "test-stream-files")
+    _stage(spark, LOGINS, f"{root}/src")
+    logins = stream.read_log_stream(spark, f"{root}/src", LOGIN_SCHEMA)
+    stream.keep_login_volume_current(logins, f"{root}/out", f"{root}/ck").awaitTermination()
+    days = {row.created_dt.date() for row in logins_df(spark, LOGINS).collect() if row.created_dt}
+    assert len(spark.read.parquet(f"{root}/out").inputFiles()) == len(days)
+
+
 def test_streamed_dau_follows_registrations_that_arrive_after_logins(spark):
     root = run_folder(spark, "test-stream-late-registration")
     src, out, ck = f"{root}/src", f"{root}/out", f"{root}/ck"
