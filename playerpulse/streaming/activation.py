@@ -2,16 +2,20 @@
 
 Either log may run ahead, and rows may be late by any time, so a plain
 stream-stream join would have to drop some at its watermark. Instead both
-streams are one stream of times per player, and the player's state holds
-what can still matter: the earliest registration, the first login since,
-and the logins before it, of which one becomes the first login if an
-earlier registration turns up. Later logins are forgotten at once, so a
-heavy account needs no more state than any other once it has registered.
+streams are one stream of times, and the state holds what can still matter
+of each player: the earliest registration, the first login since, and the
+logins before it, of which one becomes the first login if an earlier
+registration turns up. Later logins are forgotten at once, so a heavy
+account needs no more state than any other once it has registered.
+
+Players are dealt to groups, and a group's players are followed together:
+one call for each player would take far longer than the work in it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,39 +28,62 @@ EPOCH = "1970-01-01 00:00:00"
 #: Times before this come from unset clocks.
 EARLIEST = "2000-01-01"
 CHANGES = "game_id long, uid long, registered long, first_login long"
+#: Groups of players; part of the state, so a checkpoint works only with the number it began with.
+GROUPS = 1024
+#: Rows taken in together.
+MERGED_ROWS = 500_000
+NEVER = np.iinfo(np.int64).max
 
 
 def _times(log: DataFrame, registration: bool) -> DataFrame:
     """Players' event times in microseconds, without unusable rows."""
     usable = F.col("game_id").isNotNull() & F.col("uid").isNotNull() & (F.col("created_dt") >= F.lit(EARLIEST).cast("timestamp_ntz"))
     at = F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit(EPOCH)), F.col("created_dt"))
-    return log.where(usable).select("game_id", "uid", at.alias("at"), F.lit(registration).alias("registration"))
+    group = F.pmod(F.xxhash64("game_id", "uid"), F.lit(GROUPS)).alias("players")
+    return log.where(usable).select(group, "game_id", "uid", at.alias("at"), F.lit(registration).cast("long").alias("registration"))
 
 
-def follow_player(key: tuple[int, int], chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in new times of one player; returns the player's row if it changed.
+def still_matter(times: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
+    """The times that can still matter, and each registered player's registration and first login.
 
-    The state is the earliest registration (None before any) and the sorted
-    login times that still matter, the last of which may be the first login.
+    ``times`` has the columns game, user, time and whether it is a registration.
     """
-    registered, logins = state.get if state.exists else (None, [])
-    before = (registered, logins[-1] if registered is not None and logins and logins[-1] >= registered else None)
-    known = np.asarray(logins, np.int64)
-    for chunk in chunks:
-        at, is_registration = chunk["at"].to_numpy(np.int64), chunk["registration"].to_numpy(bool)
-        if is_registration.any():
-            first = int(at[is_registration].min())
-            registered = first if registered is None else min(registered, first)
-        known = np.unique(np.concatenate((known, at[~is_registration])))
-        if registered is not None:
-            known = known[: np.searchsorted(known, registered) + 1]  # earlier logins, and the first since
-    state.update((registered, known.tolist()))
-    if registered is None:
-        return
-    first_login = int(known[-1]) if len(known) and known[-1] >= registered else None
-    if before != (registered, first_login):
-        row = {"game_id": [key[0]], "uid": [key[1]], "registered": [registered], "first_login": pd.array([first_login], "Int64")}
-        yield pd.DataFrame(row)
+    game, uid, at, registration = times = times[np.lexsort((times[:, 3], times[:, 2], times[:, 1], times[:, 0]))].T
+    if not len(game):
+        return times.T, pd.DataFrame({name: np.zeros(0, np.int64) for name in ("game_id", "uid", "registered", "first_login")})
+    first = np.r_[True, (game[1:] != game[:-1]) | (uid[1:] != uid[:-1])]
+    player = np.cumsum(first) - 1
+    registered, first_login = np.full((2, player[-1] + 1), NEVER)
+    np.minimum.at(registered, player[registration == 1], at[registration == 1])
+    since = (registration == 0) & (at >= registered[player])
+    np.minimum.at(first_login, player[since], at[since])
+    last = np.where(registration == 1, registered[player], first_login[player])
+    repeated = np.r_[False, (times[:, 1:] == times[:, :-1]).all(axis=0)]
+    known = registered < NEVER
+    players = {"game_id": game[first][known], "uid": uid[first][known], "registered": registered[known], "first_login": first_login[known]}
+    return times.T[(at <= last) & ~repeated], pd.DataFrame(players)
+
+
+def follow_players(key: tuple[int], chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in new times of a group of players; returns the rows of players that changed.
+
+    The state is the times that still matter, as bytes.
+    """
+    times = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 4)
+    before = after = still_matter(times)[1]
+    held, size = [], 0
+    for chunk in chain(chunks, [None]):
+        if chunk is not None:
+            held.append(chunk[["game_id", "uid", "at", "registration"]].to_numpy(np.int64))
+            size += len(chunk)
+        if chunk is None or size >= MERGED_ROWS:
+            times, after = still_matter(np.concatenate((times, *held)))
+            held, size = [], 0
+    state.update((times.tobytes(),))
+    changed = pd.concat((before, before, after)).drop_duplicates(keep=False)  # rows of ``after`` alone
+    if len(changed):
+        changed["first_login"] = changed["first_login"].astype("Int64").mask(changed["first_login"] == NEVER)
+        yield changed
 
 
 def keep_activation_current(
@@ -68,8 +95,8 @@ def keep_activation_current(
     change is lost or repeated. ``activated_players`` reads the outcome.
     """
     changes = (
-        _times(logins, False).unionByName(_times(registers, True)).groupBy("game_id", "uid")
-        .applyInPandasWithState(follow_player, CHANGES, "registered long, logins array<long>", "update", GroupStateTimeout.NoTimeout)
+        _times(logins, False).unionByName(_times(registers, True)).groupBy("players")
+        .applyInPandasWithState(follow_players, CHANGES, "times binary", "update", GroupStateTimeout.NoTimeout)
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
