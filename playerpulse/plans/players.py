@@ -95,8 +95,10 @@ def player_segments(logins: DataFrame, segments: int = 5, starts: int = 5, seed:
     known = logins.where("game_id IS NOT NULL AND uid IS NOT NULL AND created_dt IS NOT NULL")
     latest = logins.agg(F.max(event_date("created_dt"))).first()[0]
     day = event_date("created_dt")
-    # Copies share their id and day, so a day's rows are deduplicated within the player.
-    daily = known.groupBy(*USER, day.alias("day"), "id").agg(F.lit(1).alias("one")).groupBy(*USER, "day").agg(F.count("one").alias("rows"))
+    # Copies share their id and day, so a day's rows are deduplicated within the player. They are rare:
+    # rows are dealt out by id first, as no task should hold its part of the log to look for them.
+    rows = known.select(*USER, day.alias("day"), "id").repartition("id").distinct()
+    daily = rows.groupBy(*USER, "day").agg(F.count(F.lit(1)).alias("rows"))
     players = daily.groupBy(*USER).agg(
         F.count(F.lit(1)).alias("active_days"), F.sum("rows").alias("logins"), F.datediff(F.lit(latest), F.max("day")).alias("idle_days")
     )
