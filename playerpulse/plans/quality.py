@@ -51,8 +51,13 @@ def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row, comparing every column; nulls equal nulls."""
-    return df.distinct()
+    """One row per distinct row, comparing every column; nulls equal nulls.
+
+    Copies are rare in a log, so rows are dealt out before they are compared:
+    looking for copies within each part of the input would only hold that part
+    in memory.
+    """
+    return df.repartition(*df.columns).distinct()
 
 
 def late_rows_per_day(logins: DataFrame, block_ids: int = 1 << 20, lateness_hours: int = 1) -> DataFrame:
