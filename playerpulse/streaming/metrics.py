@@ -38,7 +38,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from playerpulse.functions.dates import event_date
 from playerpulse.plans.metrics import DAU_KEYS, NRU_KEYS, RETENTION_KEYS, attach_country
-from playerpulse.sinks.tables import replace_partitions
+from playerpulse.sinks.tables import read_back, replace_partitions
 
 #: The registration log, or a function that reads it anew for every micro-batch.
 Registers = DataFrame | Callable[[], DataFrame]
@@ -184,20 +184,20 @@ def keep_login_volume_current(
 def stream_active_set(logins: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each new (game, day, user) to the Parquet folder ``output`` once.
 
-    The file sink commits each micro-batch through its own log, so with the
-    checkpoint a restarted query neither loses nor repeats a triple.
+    What was appended before is all that a batch is compared with, and only
+    its own days are read, so no state is kept in memory. Each micro-batch has a
+    folder of its own, which a rerun of the batch replaces, so a restarted
+    query neither loses nor repeats a triple.
     """
-    triples = (
-        logins.where(F.col("created_dt").isNotNull() & F.col("game_id").isNotNull() & F.col("uid").isNotNull())
-        .select("game_id", event_date("created_dt").alias("activity_date"), "uid")
-        .dropDuplicates()
+    triples = logins.where(F.col("created_dt").isNotNull() & F.col("game_id").isNotNull() & F.col("uid").isNotNull()).select(
+        "game_id", event_date("created_dt").alias("activity_date"), "uid"
     )
-    writer = (
-        triples.writeStream.queryName("active_set")
-        .outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", output)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        days = [row[0] for row in batch.select("activity_date").distinct().collect()]  # at most the days of the calendar
+        stored = read_back(batch.sparkSession, output, StructType([*batch.schema.fields, StructField("batch", LongType())]))
+        seen = stored.where((F.col("batch") < batch_id) & F.col("activity_date").isin(days))
+        new = batch.distinct().join(seen, batch.columns, "left_anti")
+        new.hint("rebalance", "activity_date").write.mode("overwrite").partitionBy("activity_date").parquet(f"{output}/batch={batch_id}")
+
+    return _start(triples, "append", write, checkpoint, available_now, "active_set")

@@ -86,6 +86,17 @@ def test_stream_with_state_writes_each_day_as_one_file(spark):
     assert len(spark.read.parquet(f"{root}/out").inputFiles()) == len(days)
 
 
+def test_active_set_is_compared_with_its_own_output_not_with_state_in_memory(spark):
+    root = run_folder(spark, "test-stream-active")
+    for part in (LOGINS, LOGINS[:3]):  # the second part has nothing new
+        _stage(spark, part, f"{root}/src")
+        logins = stream.read_log_stream(spark, f"{root}/src", LOGIN_SCHEMA)
+        query = stream.stream_active_set(logins, f"{root}/out", f"{root}/ck")
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    assert spark.read.parquet(f"{root}/out").count() == 5
+
+
 def test_streamed_dau_follows_registrations_that_arrive_after_logins(spark):
     root = run_folder(spark, "test-stream-late-registration")
     src, out, ck = f"{root}/src", f"{root}/out", f"{root}/ck"
