@@ -50,10 +50,15 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), rows: int
         df.write.mode("append").parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], rows: int | None = None) -> None:
-    """Overwrite the partitions of ``path`` that ``df`` has rows for, only those."""
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], rows: int | None = None, small: bool = False
+) -> None:
+    """Overwrite the partitions of ``path`` that ``df`` has rows for, only those.
+
+    ``small`` says that the result has few rows where their number is not known.
+    """
     (
-        _by_partition(df, partition_by, rows)
+        _by_partition(df, partition_by, 0 if small else rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

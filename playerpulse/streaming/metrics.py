@@ -8,15 +8,15 @@ losing or double-counting a row.
 Late rows are never dropped, so there is no watermark: a row arriving long
 after later-dated rows still updates its own day.
 
-Metrics that need the registration log (DAU and retention) keep the users
-active on each day as a table beside the checkpoint, one folder for each
-micro-batch, which a rerun of the batch replaces. After every batch they
-recompute the days that the batch touched, and the days on which newly
+Metrics that count users (DAU, NRU and retention) keep the users of each day
+as a table beside the checkpoint, one folder for each micro-batch, which a
+rerun of the batch replaces. After every batch they recompute the days that
+the batch touched. DAU and retention also recompute the days on which newly
 registered users were active, with the registrations of that moment. So
 their rows equal the batch metric even if a user registers after logging
 in. Registrations that arrive while no login does wait for the next batch.
 
-The other metrics are streaming aggregates whose state grows with the keys
+Login volume is a streaming aggregate whose state grows with the hours
 kept; for large state run the session with the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``).
 
@@ -37,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from playerpulse.functions.dates import event_date
-from playerpulse.plans.metrics import DAU_KEYS, NRU_KEYS, RETENTION_KEYS, attach_country
+from playerpulse.plans.metrics import DAU_KEYS, NRU_KEYS, RETENTION_KEYS, USER_KEYS, attach_country
 from playerpulse.sinks.tables import read_back, replace_partitions
 
 #: The registration log, or a function that reads it anew for every micro-batch.
@@ -66,26 +66,39 @@ def _start(result: DataFrame, mode: str, write, checkpoint: str, available_now:
 
 
 def _recompute_days(
-    registers: Registers, output: str, store: str, day: str, keys: list[str], metric: Callable[[DataFrame, DataFrame], DataFrame]
+    output: str, store: str, day: str, keys: list[str], metric: Callable[..., DataFrame], registers: Registers | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """Writer of micro-batches of active users that keeps ``metric`` current by day."""
+    """Writer of micro-batches of users that keeps ``metric`` current by day.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = registers() if callable(registers) else registers
-        batch.distinct().hint("rebalance", day).write.mode("overwrite").partitionBy(day).parquet(f"{store}/users/batch={batch_id}")
+    ``metric`` gets the distinct users of the days to recompute, with all rows
+    of each ``keys`` together, and the registrations if there are any. The users of a
+    batch are stored in the order of their days, so that reading some days skips the others.
+    """
+    compared = False
+
+    def new_registrations(current: DataFrame, batch_id: int) -> DataFrame | None:
+        """Registrations that no earlier batch has seen, if there was an earlier batch."""
         current.agg(F.max("id").alias("id")).write.mode("overwrite").parquet(f"{store}/registered/batch={batch_id}")
+        noted = current.sparkSession.read.parquet(f"{store}/registered").where(F.col("batch") < batch_id)
+        seen = noted.agg(F.max("id")).first()[0]
+        return None if seen is None else current.where(F.col("id") > seen).select(*keys)
 
-        seen = spark.read.parquet(f"{store}/registered").where(F.col("batch") < batch_id).agg(F.max("id")).first()[0]
+    def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal compared
+        batch.distinct().sortWithinPartitions(day).write.mode("overwrite").parquet(f"{store}/users/batch={batch_id}")
         schema = StructType([*batch.schema.fields, StructField("batch", LongType())])
-        active = spark.read.schema(schema).parquet(f"{store}/users")
+        active = batch.sparkSession.read.schema(schema).parquet(f"{store}/users")
         touched = active.where(F.col("batch") == batch_id).select(day)
-        if seen is not None:
-            new = current.where(F.col("id") > seen).select(*keys)
-            touched = touched.unionByName(active.join(new, keys, "left_semi").select(day))
+        current = registers() if callable(registers) else registers
+        # A table that is not read anew has nothing new after the first batch of a run.
+        if current is not None and (callable(registers) or not compared):
+            new = new_registrations(current, batch_id)
+            if new is not None:
+                touched = touched.unionByName(active.join(new, keys, "left_semi").select(day))
         days = [row[0] for row in touched.distinct().collect()]  # at most the days of the calendar
-        users = active.where(F.col(day).isin(days)).select(*batch.columns).distinct()
-        replace_partitions(metric(users, current), output, [day])
+        users = active.where(F.col(day).isin(days)).select(*batch.columns).repartition(*keys).distinct()
+        replace_partitions(metric(users) if current is None else metric(users, current), output, [day], small=True)
+        compared = True
 
     return write
 
@@ -120,14 +133,9 @@ def retention_of_user_days(active: DataFrame, registers: DataFrame) -> DataFrame
     return kept.groupBy(*RETENTION_KEYS, "curr_date").agg(F.sum("n").alias("ret_count"))
 
 
-def nru_current(registers: DataFrame) -> DataFrame:
-    """Streaming plan: NRU rows for every registration date seen so far."""
-    regs = (
-        registers.where(F.col("created_dt").isNotNull())
-        .select("env_code", "game_id", "country_code", event_date("created_dt").alias("register_date"), "uid")
-        .dropDuplicates()
-    )
-    return regs.groupBy(*NRU_KEYS).agg(F.count("uid").alias("register_count"))
+def nru_of_user_days(registered: DataFrame) -> DataFrame:
+    """NRU rows from distinct users by environment, game, country and ``register_date``."""
+    return registered.groupBy(*NRU_KEYS).agg(F.count("uid").alias("register_count"))
 
 
 def login_volume_current(logins: DataFrame) -> DataFrame:
@@ -150,15 +158,17 @@ def keep_dau_current(
     active = logins.where(F.col("created_dt").isNotNull()).select(
         "env_code", "game_id", "os_code", "uid", event_date("created_dt").alias("login_date")
     )
-    keys = ["env_code", "game_id", "uid"]
-    write = _recompute_days(registers, output, f"{checkpoint}-users", "login_date", keys, dau_of_user_days)
+    write = _recompute_days(output, f"{checkpoint}-users", "login_date", USER_KEYS, dau_of_user_days, registers)
     return _start(active, "append", write, checkpoint, available_now, "dau_current")
 
 
 def keep_nru_current(registers: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the NRU table at ``output`` current from a registration stream."""
-    write = _replace_days(output, "register_date")
-    return _start(nru_current(registers), "complete", write, checkpoint, available_now, "nru_current")
+    registered = registers.where(F.col("created_dt").isNotNull()).select(
+        "env_code", "game_id", "country_code", event_date("created_dt").alias("register_date"), "uid"
+    )
+    write = _recompute_days(output, f"{checkpoint}-users", "register_date", USER_KEYS, nru_of_user_days)
+    return _start(registered, "append", write, checkpoint, available_now, "nru_current")
 
 
 def keep_retention_current(
@@ -166,7 +176,7 @@ def keep_retention_current(
 ) -> StreamingQuery:
     """Keep the retention table at ``output`` current from a login stream."""
     active = logins.where(F.col("created_dt").isNotNull()).select("game_id", "uid", event_date("created_dt").alias("curr_date"))
-    write = _recompute_days(registers, output, f"{checkpoint}-users", "curr_date", ["game_id", "uid"], retention_of_user_days)
+    write = _recompute_days(output, f"{checkpoint}-users", "curr_date", ["game_id", "uid"], retention_of_user_days, registers)
     return _start(active, "append", write, checkpoint, available_now, "retention_current")
 
 

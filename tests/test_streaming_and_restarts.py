@@ -97,6 +97,18 @@ def test_active_set_is_compared_with_its_own_output_not_with_state_in_memory(spa
     assert spark.read.parquet(f"{root}/out").count() == 5
 
 
+def test_users_of_a_batch_are_stored_as_few_files_in_the_order_of_days(spark):
+    root = run_folder(spark, "test-stream-users")
+    _stage(spark, [(i, "prod", 1, "ios", i, f"2024-03-{1 + i % 28:02d} 10:00:00") for i in range(280)], f"{root}/src")
+    logins = stream.read_log_stream(spark, f"{root}/src", LOGIN_SCHEMA)
+    registers = registers_df(spark, REGISTERS)
+    stream.keep_retention_current(logins, registers, f"{root}/out", f"{root}/ck").awaitTermination()
+    users = spark.read.parquet(f"{root}/ck-users/users")
+    assert len(users.inputFiles()) < 28
+    days = users.select(F.spark_partition_id(), "curr_date").collect()
+    assert len(days) == 280 and days == sorted(days)
+
+
 def test_streamed_dau_follows_registrations_that_arrive_after_logins(spark):
     root = run_folder(spark, "test-stream-late-registration")
     src, out, ck = f"{root}/src", f"{root}/out", f"{root}/ck"
@@ -195,7 +207,9 @@ def test_registration_stream_restart_matches_batch(spark):
     rows = REGISTERS + [(4, "stg", 2, None, 9, "2024-03-10 07:00:00"), (5, None, 2, "KR", 9, None)]
     for part in (rows[:3], rows[3:]):
         registers_df(spark, part).coalesce(1).write.mode("append").parquet(src)
-        stream.keep_nru_current(stream.read_log_stream(spark, src, REGISTER_SCHEMA, 1), out, ck).awaitTermination()
+        query = stream.keep_nru_current(stream.read_log_stream(spark, src, REGISTER_SCHEMA, 1), out, ck)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
     got = spark.read.parquet(out)
     batch = registers_df(spark, rows)
     days = [r[0] for r in batch.where("created_dt is not null").select(F.to_date("created_dt")).distinct().collect()]
