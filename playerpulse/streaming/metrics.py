@@ -29,9 +29,12 @@ All functions start the query with an ``availableNow`` trigger by default
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -65,6 +68,21 @@ def _start(result: DataFrame, mode: str, write, checkpoint: str, available_now:
     return writer.start()
 
 
+def in_days(day: str, days: list[dt.date]) -> Column:
+    """Whether ``day`` is one of ``days``, written as ranges of successive days.
+
+    A Parquet reader takes a long list for all days from its first to its
+    last, so one stray date would make it read every day between.
+    """
+    ranges: list[list[dt.date]] = []
+    for one in sorted(days):
+        if ranges and one - ranges[-1][1] <= dt.timedelta(1):
+            ranges[-1][1] = one
+        else:
+            ranges.append([one, one])
+    return reduce(or_, (F.col(day).between(*ends) for ends in ranges), F.lit(False))
+
+
 def _recompute_days(
     output: str, store: str, day: str, keys: list[str], metric: Callable[..., DataFrame], registers: Registers | None = None
 ) -> Callable[[DataFrame, int], None]:
@@ -96,7 +114,7 @@ def _recompute_days(
             if new is not None:
                 touched = touched.unionByName(active.join(new, keys, "left_semi").select(day))
         days = [row[0] for row in touched.distinct().collect()]  # at most the days of the calendar
-        users = active.where(F.col(day).isin(days)).select(*batch.columns).repartition(*keys).distinct()
+        users = active.where(in_days(day, days)).select(*batch.columns).repartition(*keys).distinct()
         replace_partitions(metric(users) if current is None else metric(users, current), output, [day], small=True)
         compared = True
 

@@ -109,6 +109,17 @@ def test_users_of_a_batch_are_stored_as_few_files_in_the_order_of_days(spark):
     assert len(days) == 280 and days == sorted(days)
 
 
+def test_a_stray_date_does_not_widen_the_days_that_are_read(spark, tmp_path):
+    first = dt.date(2024, 3, 1)
+    stored = spark.range(1000).select(F.date_add(F.lit(first), F.col("id").cast("int") - 500).alias("day"))
+    stored.write.parquet(str(tmp_path / "days"))
+    days = [first - dt.timedelta(400), *(first + dt.timedelta(i) for i in range(12))]
+    found = spark.read.parquet(str(tmp_path / "days")).where(stream.in_days("day", days))
+    assert sorted(row.day for row in found.collect()) == days
+    assert ">= 2024-03-01)" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where(stream.in_days("day", [])).count() == 0
+
+
 def test_streamed_dau_follows_registrations_that_arrive_after_logins(spark):
     root = run_folder(spark, "test-stream-late-registration")
     src, out, ck = f"{root}/src", f"{root}/out", f"{root}/ck"
