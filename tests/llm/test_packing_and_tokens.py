@@ -32,6 +32,16 @@ def test_words_give_the_ids_of_the_whole_text(tokenizer_json, library):
     assert [np.frombuffer(one, "<u4").tolist() for one in found] == [ids(library, text) for text in TEXTS]
 
 
+def test_letters_and_marks_are_learnt_once(tokenizer_json, library, monkeypatch):
+    words = WordTokenizer(tokenizer_json)
+    learnt, ids_of = [], words._ids
+    monkeypatch.setattr(words, "_ids", lambda library, texts: learnt.extend(texts) or ids_of(library, texts))
+    texts = ["Straße%%% straße, straße.", "à### straße### à, À%%%", "it's à!'s x\x85y, \u2028 à-b a1. <|à ..."]  # made up
+    found = list(words.encode(texts, characters=1))
+    assert [np.frombuffer(one, "<u4").tolist() for one in found] == [ids(library, text) for text in texts]
+    assert [learnt.count(part) for part in ("straße", "à", "###", "%%%")] == [1] * 4
+
+
 @pytest.mark.parametrize("chunk, overlap", [(40, 4), (64, 16), (1000, 100)])
 def test_chunks_count_as_the_whole_text(tokenizer_json, library, chunk, overlap):
     words = WordTokenizer(tokenizer_json)
